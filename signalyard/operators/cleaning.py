@@ -32,7 +32,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 # Latest time first (NULL times last), then the smallest normalised email,
 # NULL first.  Rows still tied are identical, so the result is deterministic.
-CUSTOMER_ORDER = (F.col("created_at").desc_nulls_last(), F.col("email").asc_nulls_first())
+def customer_order() -> tuple[Column, Column]:
+    return (F.col("created_at").desc_nulls_last(), F.col("email").asc_nulls_first())
 
 
 def normalized_records(raw: DataFrame) -> DataFrame:
@@ -50,4 +51,4 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     Ids are neither trimmed nor filtered: all NULL ids form one customer and
     ``"1"`` and ``" 1"`` are two.
     """
-    return latest_per_key(normalized_records(raw), ["customer_id"], CUSTOMER_ORDER)
+    return latest_per_key(normalized_records(raw), ["customer_id"], customer_order())
