@@ -71,12 +71,14 @@ def utc_date(ts: str | Column) -> Column:
     return local_date(ts, "UTC")
 
 
-def timestamp_literal(value: str | _dt.datetime) -> Column:
+def timestamp_literal(value: str | int | _dt.datetime) -> Column:
     """A timestamp literal for an instant.
 
-    Accepts an aware datetime, a naive datetime taken as UTC, or text
-    ``yyyy-MM-dd HH:mm:ss`` taken as UTC.
+    Accepts microseconds since the epoch, an aware datetime, a naive datetime
+    taken as UTC, or text ``yyyy-MM-dd HH:mm:ss`` taken as UTC.
     """
+    if isinstance(value, int):
+        return F.timestamp_micros(F.lit(value))
     if isinstance(value, _dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)

@@ -43,6 +43,7 @@ def latest_run_date(history: DataFrame) -> _dt.date | None:
     return _scalar(history.agg(F.max("run_date")))
 
 
-def recent_load_cutoff(raw: DataFrame, days: int = RECENT_LOAD_DAYS):
-    """Instant ``days`` days before the newest ``loaded_at``."""
-    return _scalar(raw.agg(F.max("loaded_at") - F.make_dt_interval(F.lit(days))))
+def recent_load_cutoff(raw: DataFrame, days: int = RECENT_LOAD_DAYS) -> int | None:
+    """Instant ``days`` days before the newest ``loaded_at``, in epoch
+    microseconds (free of the Python process's time zone)."""
+    return _scalar(raw.agg(F.unix_micros(F.max("loaded_at") - F.make_dt_interval(F.lit(days)))))
