@@ -118,3 +118,31 @@ DAY_OVER_DAY_COLUMNS = tuple(
 # Columns the alert rules key on.
 ALERT_KEYS = ("feed_name", "run_date", "metric_name")
 SNAPSHOT_KEYS = ("feed_name", "run_date")
+
+# Raw rows as landed from CSV lines, in landing order of columns.
+LANDED_ROWS = _schema(
+    ("source_file", StringType()),
+    ("line_no", LongType()),
+    ("loaded_at", TimestampType()),
+    ("customer_id", StringType()),
+    ("email", StringType()),
+    ("created_at", StringType()),
+)
+
+QUARANTINED_LINES = _schema(
+    ("source_file", StringType()),
+    ("line_no", LongType()),
+    ("loaded_at", TimestampType()),
+    ("line", StringType()),
+    ("reason", StringType()),
+)
+
+DAILY_SIGNUPS = _schema(("signup_date", DateType()), ("new_customers", LongType()))
+
+RAW_PROFILE = _schema(
+    ("load_date", DateType()),
+    ("rows", LongType()),
+    ("header_rows", LongType()),
+    ("blank_id_rows", LongType()),
+    ("invalid_time_rows", LongType()),
+)

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from signalyard.operators.merge import merge_rows, replace_rows
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
+_BATCH_DIR = re.compile(r"^batch=(\d+)$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,6 +86,15 @@ class TableStore:
                 versions.append(int(m.group(1)))
         return sorted(versions)
 
+    def committed_batches(self, name: str) -> list[int]:
+        """Batch folders (``batch=<id>``) of ``name`` that Spark committed."""
+        batches = []
+        for child in self._fs.children(self.path(name)):
+            m = _BATCH_DIR.match(child)
+            if m and self._fs.exists(f"{self.path(name)}/{child}/_SUCCESS"):
+                batches.append(int(m.group(1)))
+        return sorted(batches)
+
     def current_version(self, name: str) -> int | None:
         versions = self.committed_versions(name)
         return versions[-1] if versions else None
@@ -105,13 +115,23 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path(name)}/version={version}")
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version of ``name`` and return its number."""
-        current = self.current_version(name)
-        version = 1 if current is None else current + 1
+    def replace(self, name: str, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next (or the given) version of ``name`` and
+        return its number.  Writing a given version again overwrites it,
+        which makes replayed writes idempotent."""
+        if version is None:
+            current = self.current_version(name)
+            version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(f"{self.path(name)}/version={version}")
         return version
 
+    def read_as_of(self, name: str, version: int, schema: StructType) -> DataFrame:
+        """Newest committed version not above ``version``; empty if none."""
+        older = [v for v in self.committed_versions(name) if v <= version]
+        if not older:
+            return self.spark.createDataFrame([], schema)
+        return self.read(name, schema, version=older[-1])
+
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; TRUE if created."""
         if self.exists(name):
