@@ -33,17 +33,45 @@ def normalize_time_text(c: str | Column) -> Column:
     return F.regexp_replace(trim_unicode(c), WHITESPACE_CLASS + "+", " ")
 
 
+# Zero-padded form without surrounding white space, the common case.
+CANONICAL_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def _canonical_instant(text: Column) -> Column:
+    """Timestamp of a canonical ``yyyy-MM-dd HH:mm:ss`` text by arithmetic on
+    its fixed-position fields, NULL for an impossible date or time."""
+
+    def field(pos: int, size: int) -> Column:
+        return F.substring(text, pos, size).try_cast("int")
+
+    year, month, day = field(1, 4), field(6, 2), field(9, 2)
+    hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
+    month_start = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    valid = (
+        month.between(1, 12)
+        & day.between(1, F.dayofmonth(F.last_day(month_start)))
+        & hour.between(0, 23)
+        & minute.between(0, 59)
+        & second.between(0, 59)
+    )
+    seconds = (F.unix_date(month_start).cast("long") + day - 1) * 86400 + hour * 3600 + minute * 60 + second
+    return F.when(valid, F.timestamp_seconds(seconds))
+
+
 def parse_utc_time(c: str | Column) -> Column:
     """Parse a UTC time text to a timestamp, NULL when it is not a valid time.
 
-    The explicit ``+0000`` offset makes the result independent of
-    ``spark.sql.session.timeZone``.
+    Canonical texts take an arithmetic fast path; the rest are normalised and
+    parsed by the strict formatter, whose explicit ``+0000`` offset makes the
+    result independent of ``spark.sql.session.timeZone``.
     """
-    text = normalize_time_text(c)
-    return F.when(
+    raw = _col(c)
+    text = normalize_time_text(raw)
+    general = F.when(
         text.rlike(TIME_SHAPE),
         F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(_TIME_FORMAT)),
     )
+    return F.when(raw.rlike(CANONICAL_SHAPE), _canonical_instant(raw)).otherwise(general)
 
 
 def is_valid_time(c: str | Column) -> Column:
