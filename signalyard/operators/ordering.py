@@ -6,6 +6,11 @@ rows of a key are split into calendar buckets: neighbours inside a bucket
 come from a window over ``(key, bucket)``, and the neighbour across a bucket
 edge comes from a small per-bucket summary whose size is bounded by the
 number of calendar days, not by the number of rows.
+
+The key is carried as a non-NULL surrogate (``"v" || key``, or ``"n"`` for
+NULL) so that NULL keys form one group under plain equi-joins, and the rows
+keep one hash partitioning on ``(surrogate, bucket)`` through the windows,
+the per-bucket aggregate and the join back.
 """
 
 from __future__ import annotations
@@ -16,39 +21,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbours(
-    df: DataFrame,
-    key: str,
-    bucket: Column,
-    order: Sequence[str],
-    carry: Sequence[str],
-) -> DataFrame:
+def surrogate_key(key: str) -> Column:
+    """Injective, never-NULL stand-in for a nullable text key."""
+    return F.coalesce(F.concat(F.lit("v"), F.col(key)), F.lit("n"))
+
+
+def bucketed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """Add ``_k`` (surrogate key) and ``_bucket`` and hash-partition on both."""
+    return df.withColumn("_k", surrogate_key(key)).withColumn("_bucket", bucket).repartition("_k", "_bucket")
+
+
+def with_neighbours(rows: DataFrame, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>``/``next_<c>`` for each ``carry`` column and the flags
     ``has_prev``/``has_next``, following ``order`` (ascending, NULL first)
-    within ``key``.  NULL keys form one group.  Order values must make rows
-    of a key distinct."""
+    within ``_k``.  ``rows`` comes from :func:`bucketed`; order values must
+    make the rows of a key distinct."""
     order, carry = list(order), list(carry)
-    rows = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    rows = rows.withColumn("_first_in_bucket", F.lag(F.lit(1)).over(inner).isNull()).withColumn(
+    columns = rows.columns
+    inner = Window.partitionBy("_k", "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    out = rows.withColumn("_first_in_bucket", F.lag(F.lit(1)).over(inner).isNull()).withColumn(
         "_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull()
     )
     for c in carry:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(inner)).withColumn(f"_lead_{c}", F.lead(c).over(inner))
+        out = out.withColumn(f"_lag_{c}", F.lag(c).over(inner)).withColumn(f"_lead_{c}", F.lead(c).over(inner))
 
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in carry])
-    buckets = rows.groupBy(key, "_bucket").agg(F.min(packed).alias("_head"), F.max(packed).alias("_tail"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.select(
-        F.col(key).alias("_bkey"),
-        F.col("_bucket").alias("_bb"),
+    summary = rows.groupBy("_k", "_bucket").agg(F.min(packed).alias("_head"), F.max(packed).alias("_tail"))
+    across = Window.partitionBy("_k").orderBy("_bucket")
+    summary = summary.select(
+        "_k",
+        "_bucket",
         F.lag("_tail").over(across).alias("_prev_tail"),
         F.lead("_head").over(across).alias("_next_head"),
     )
-    joined = rows.join(
-        buckets, F.col(key).eqNullSafe(F.col("_bkey")) & (F.col("_bucket") == F.col("_bb")), "inner"
-    )
-    out = joined
+    out = out.join(summary, ["_k", "_bucket"])
     for c in carry:
         out = out.withColumn(
             f"prev_{c}",
@@ -60,4 +66,4 @@ def with_neighbours(
     out = out.withColumn("has_prev", ~F.col("_first_in_bucket") | F.col("_prev_tail").isNotNull()).withColumn(
         "has_next", ~F.col("_last_in_bucket") | F.col("_next_head").isNotNull()
     )
-    return out.select(*df.columns, *[f"prev_{c}" for c in carry], *[f"next_{c}" for c in carry], "has_prev", "has_next")
+    return out.select(*columns, *[f"prev_{c}" for c in carry], *[f"next_{c}" for c in carry], "has_prev", "has_next")

@@ -23,9 +23,10 @@ from signalyard.functions import (
 )
 from signalyard.functions.times import utc_date
 from signalyard.operators import cleaning
-from signalyard.operators.ordering import with_neighbours
+from signalyard.operators.ordering import bucketed, with_neighbours
 from signalyard.plans import defaults, marts
 from signalyard.sources import tables
+from signalyard.sources.storage import checkpoint_root
 
 TOKYO = marts.TOKYO
 
@@ -73,19 +74,31 @@ def customer_record_summary(raw: DataFrame) -> DataFrame:
 
 def customer_email_history(raw: DataFrame) -> DataFrame:
     """Type-2 periods of each customer's email: consecutive records (by time,
-    then email, NULL first) with the same email form one period."""
+    then email, NULL first) with the same email form one period.
+
+    Rows are partitioned once by customer and UTC day; the dedupe, both
+    neighbour passes and their joins reuse that partitioning.  Each pass
+    reads its input twice (rows and per-bucket summary), so the input of
+    each pass is checkpointed, which keeps the partitioning and scans raw
+    once.
+    """
     records = (
         _not_header(raw)
         .select("customer_id", parse_utc_time("created_at").alias("t"), normalize_email("email").alias("email"))
         .where(F.col("t").isNotNull())
-        .dropDuplicates(["customer_id", "t", "email"])
     )
-    by_day = utc_date("t")
-    neighbours = with_neighbours(records, "customer_id", by_day, ["t", "email"], ["email"])
-    starts = neighbours.where(~F.col("has_prev") | ~F.col("email").eqNullSafe(F.col("prev_email"))).select(
-        "customer_id", "t", "email"
+    keyed = bucketed(records, "customer_id", utc_date("t"))
+    checkpoint_root(raw.sparkSession)
+    distinct = (
+        keyed.groupBy("_k", "_bucket", "t", "email").agg(F.first("customer_id").alias("customer_id")).checkpoint()
+    )
+    neighbours = with_neighbours(distinct, ["t", "email"], ["email"])
+    starts = (
+        neighbours.where(~F.col("has_prev") | ~F.col("email").eqNullSafe(F.col("prev_email")))
+        .select("_k", "_bucket", "customer_id", "t", "email")
+        .checkpoint()
     )
-    periods = with_neighbours(starts, "customer_id", by_day, ["t", "email"], ["t"])
+    periods = with_neighbours(starts, ["t", "email"], ["t"])
     return periods.select(
         "customer_id",
         F.col("t").alias("valid_from"),

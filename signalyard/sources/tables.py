@@ -17,10 +17,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs at least this large are spread over all cores when their files
+# yield fewer splits than there are cores (a few large files, each a single
+# Parquet row group, would otherwise be parsed by a few tasks).
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read table ``name`` and cast it to ``schema`` (column order included)."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread_small_inputs(df)
+
+
+def spread_small_inputs(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer splits than
+    cores and it is large enough to be worth a shuffle.  Inputs of many
+    files already have enough splits and are returned unchanged."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
