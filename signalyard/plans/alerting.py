@@ -166,3 +166,19 @@ def upsert_alerts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_alerts_partial_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     source = alerts_day_over_day_from_dir(spark, data_dir)
     return upsert_alerts_partial(tables.quality_alerts(spark, data_dir), source)
+
+
+# Jobs that write --------------------------------------------------------------------
+
+THRESHOLDS_TABLE = "alert_thresholds"
+
+
+def seed_thresholds_table(store, now, name: str = THRESHOLDS_TABLE) -> DataFrame:
+    """Create the thresholds table if it is missing, upsert the defaults and
+    write the result as a new version, so a failed write leaves the previous
+    version current."""
+    spark = store.spark
+    store.ensure(name, schemas.ALERT_THRESHOLDS)
+    existing = store.read(name, schemas.ALERT_THRESHOLDS)
+    store.replace(name, seed_thresholds(existing, default_thresholds(spark, now)))
+    return store.read(name, schemas.ALERT_THRESHOLDS)

@@ -405,3 +405,17 @@ def approx_top_email_domains_from_dir(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_arrival_lag_quantiles_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lag_quantiles(_raw(spark, data_dir))
+
+
+# Jobs that write --------------------------------------------------------------------
+
+
+def write_deduplicated_raw(store, raw: DataFrame, name: str = "raw_customers") -> int:
+    """Write the deduplicated raw rows as a new version of ``name``; the
+    earlier versions, the original included, are kept."""
+    return store.replace(name, dedupe_replayed(raw))
+
+
+def publish_clean_changes(store, old_clean: DataFrame, new_clean: DataFrame, name: str = "clean_changes") -> int:
+    """Write the change rows as the next numbered batch for downstream readers."""
+    return store.replace(name, clean_changes(old_clean, new_clean))

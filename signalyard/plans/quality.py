@@ -159,3 +159,14 @@ def backfill_quality_snapshots_from_dir(spark: SparkSession, data_dir: str) -> D
     last = defaults.latest_load_date(raw)
     first = last - _dt.timedelta(days=defaults.BACKFILL_DAYS - 1)
     return backfill_snapshots(raw, defaults.DEFAULT_FEED, first, last)
+
+
+# Jobs that write --------------------------------------------------------------------
+
+HISTORY_TABLE = "customer_data_quality_daily"
+
+
+def record_snapshots(store, snapshots: DataFrame, name: str = HISTORY_TABLE) -> DataFrame:
+    """Upsert snapshot rows into the dated quality history by feed and date;
+    other dates and feeds are left untouched."""
+    return store.upsert_history(name, snapshots, schemas.SNAPSHOT_KEYS, schemas.QUALITY_DAILY)
