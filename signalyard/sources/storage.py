@@ -7,11 +7,14 @@ Two layouts are used:
   becomes current only once Spark has committed it (its ``_SUCCESS``
   marker exists), so a failed write never loses the previous version and the
   table being read is never overwritten in place.
-* **Dated history tables** (quality snapshots, alerts) are partitioned by
-  ``run_date``.  An upsert reads only the partitions its rows touch, merges,
-  checkpoints the merged rows to the cluster's checkpoint folder, and then
-  replaces exactly those partitions with dynamic partition overwrite.  Other
-  dates are never rewritten.
+* **Dated history tables** (quality snapshots, alerts) hold a few rows per
+  feed and day, so they are partitioned by the month of ``run_date``
+  (``run_month``): a daily partition would be one tiny file per day, which
+  costs a file open per day on every read.  An upsert lists the months its
+  rows touch (bounded by the calendar, not by the data), reads only those
+  partitions, merges, checkpoints the merged rows to the cluster's
+  checkpoint folder, and then replaces exactly those partitions with dynamic
+  partition overwrite.  Other months are never rewritten.
 
 Writers are assumed to be one job at a time per table.
 """
@@ -23,12 +26,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from signalyard.operators.merge import merge_rows, replace_rows
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 _BATCH_DIR = re.compile(r"^batch=(\d+)$")
+# Partition column of the dated tables: the month of run_date as yyyy-MM.
+MONTH = "run_month"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -142,22 +147,21 @@ class TableStore:
     # Dated history tables -------------------------------------------------------
 
     def read_history(self, name: str, schema: StructType) -> DataFrame:
-        """A run_date-partitioned table with columns in ``schema`` order; empty if missing."""
+        """A dated table with columns in ``schema`` order; empty if missing."""
         path = self.path(name)
         if not self._fs.exists(f"{path}/_SUCCESS"):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
+        df = self.spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
         return df.select(*schema.names)
 
+    def _read_months(self, name: str, schema: StructType, months: Sequence[str]) -> DataFrame:
+        path = self.path(name)
+        df = self.spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
+        return df.where(F.col(MONTH).isin(list(months))).select(*schema.names)
+
     def write_history(self, name: str, df: DataFrame, schema: StructType) -> None:
         """Replace the whole dated table (used to create it)."""
-        (
-            df.select(*schema.names)
-            .repartition("run_date")
-            .write.mode("overwrite")
-            .partitionBy("run_date")
-            .parquet(self.path(name))
-        )
+        _write_months(df.select(*schema.names), self.path(name), "static")
 
     def upsert_history(
         self,
@@ -168,13 +172,14 @@ class TableStore:
         update_columns: Sequence[str] | None = None,
     ) -> DataFrame:
         """Merge ``source`` into the dated table; returns the merged rows of the
-        touched dates.  Only those ``run_date`` partitions are rewritten."""
+        touched dates.  Only the months of those dates are rewritten."""
         staged = source.checkpoint(eager=True)
+        dates = sorted(r[0] for r in staged.select("run_date").distinct().collect() if r[0] is not None)
         if not self._fs.exists(f"{self.path(name)}/_SUCCESS"):
             self.write_history(name, staged if update_columns is None else _widen(staged, schema), schema)
-            return self.read_history(name, schema).join(staged.select("run_date").distinct(), "run_date")
-        touched = staged.select("run_date").distinct()
-        existing = self.read_history(name, schema).join(touched, "run_date", "left_semi")
+            return self.read_history(name, schema).where(F.col("run_date").isin(dates))
+        months = sorted({d.strftime("%Y-%m") for d in dates})
+        existing = self._read_months(name, schema, months)
         if update_columns is None:
             merged = replace_rows(existing, staged, keys)
         else:
@@ -182,14 +187,19 @@ class TableStore:
         # The merged rows are made safe on shared storage before any partition
         # of the table they were read from is replaced.
         merged = merged.select(*schema.names).checkpoint(eager=True)
-        (
-            merged.repartition("run_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(self.path(name))
-        )
-        return merged
+        _write_months(merged, self.path(name), "dynamic")
+        return merged.where(F.col("run_date").isin(dates))
+
+
+def _write_months(df: DataFrame, path: str, overwrite: str) -> None:
+    (
+        df.withColumn(MONTH, F.date_format("run_date", "yyyy-MM"))
+        .repartition(MONTH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
 
 
 def _widen(df: DataFrame, schema: StructType) -> DataFrame:
