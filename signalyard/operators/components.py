@@ -1,13 +1,16 @@
-"""Connected components of a bipartite graph (nodes linked through shared
-attribute values), by iterated minimum-label propagation with pointer
-jumping.
-
-Each round is a pair of partial-aggregated group-bys and equi-joins; labels
-only decrease and are always node ids of the same component, so at the fixed
-point every node carries the smallest id of its component.  Pointer jumping
-(``label := label(label)``) makes long chains converge in a logarithmic
-number of rounds.  Every round is checkpointed to cut the lineage, and the
-driver only counts changed labels; no group is ever collected.
+"""Connected components of a graph given as pairs of linked nodes.
+
+Alternates two steps that rewrite every link towards smaller nodes until the
+graph is a set of stars, each around the smallest node of its component: the
+large step links a node's larger neighbours to its smallest neighbour, the
+small step does so with its smaller neighbours.  Both keep components intact,
+so chains of any length finish after a number of rounds that grows with the
+logarithm of the graph.
+
+Each step is a partially aggregated minimum and one equi-join.  The minima
+are checkpointed before the join, so both join inputs are plain scans and
+adaptive execution can split a node with very many links over several tasks.
+The driver only sees one row of totals per round.
 """
 
 from __future__ import annotations
@@ -16,31 +19,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, attribute: str, max_rounds: int = 200) -> DataFrame:
-    """``(node, label)`` where label is the smallest node of the component.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` that is linked to a
+    smaller one; ``component`` is the smallest node that it reaches.
 
-    ``nodes`` has one column ``node`` (distinct, not NULL); ``edges`` has
-    ``node`` and ``attribute`` (not NULL).
+    ``links`` may hold repeated, reversed and self links; links with a NULL
+    end are ignored.  Smallest nodes and unlinked nodes have no row.
     """
-    edges = edges.select(node, attribute).distinct().checkpoint(eager=True)
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_attribute = edges.join(labels, node).groupBy(attribute).agg(F.min("label").alias("_alabel"))
-        offered = edges.join(by_attribute, attribute).groupBy(node).agg(F.min("_alabel").alias("_offer"))
-        stepped = labels.join(offered, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-        )
-        parent = stepped.select(F.col(node).alias("_pnode"), F.col("label").alias("_plabel"))
-        jumped = stepped.join(parent, stepped["label"] == parent["_pnode"], "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), node)
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    high, low = F.greatest(left, right), F.least(left, right)
+    links = (
+        links.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
+        .select(high.alias("node"), low.alias("component"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        links = _small_step(_large_step(links)).checkpoint()
+        totals = links.agg(
+            F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, component))"), F.expr("bit_xor(hash(component, node))")
+        ).first()
+        if totals == before:
+            return links
+        before = totals
+
+
+def _with_minimum(links: DataFrame, minima: DataFrame) -> DataFrame:
+    """``links`` with column ``low`` where their node has a row in ``minima``."""
+    minima = minima.select(F.col("node").alias("_of"), "low").checkpoint()
+    return links.join(minima, links["node"] == minima["_of"], "left").drop("_of")
+
+
+def _large_step(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("component").alias("node"), F.col("node").alias("component")))
+    minima = both.groupBy("node").agg(F.min("component").alias("low")).where("low < node")
+    # Only larger neighbours move; (node, component) here is (larger neighbour, node).
+    larger = links.select(F.col("component").alias("node"), F.col("node").alias("other"))
+    return (
+        _with_minimum(larger, minima)
+        .select(F.col("other").alias("node"), F.coalesce("low", "node").alias("component"))
+        .distinct()
+    )
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    links = links.checkpoint()
+    minima = (
+        links.groupBy("node")
+        .agg(F.min("component").alias("low"), F.max("component").alias("_high"))
+        .where("low < _high")
+    )
+    moved = _with_minimum(links, minima)
+    to_minimum = F.struct(F.col("component").alias("node"), F.col("low").alias("component"))
+    kept = F.struct("node", F.coalesce("low", "component").alias("component"))
+    return (
+        moved.select(F.explode(F.array(kept, to_minimum)).alias("link"))
+        .select("link.*")
+        .where("component < node")
+        .distinct()
+    )
