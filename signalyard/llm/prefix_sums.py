@@ -14,6 +14,8 @@ def with_running_sum(rows: DataFrame, group: str, part: str, order: str, value:
     Rows that are equal in ``part`` and ``order`` share the sum that includes all
     of them.  ``group`` and ``part`` must not be NULL.
     """
+    # Without this, rows that are already dealt by group alone would stay so.
+    rows = rows.repartition(group, part)
     parts = rows.groupBy(group, part).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
