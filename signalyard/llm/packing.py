@@ -82,11 +82,9 @@ def token_pieces(docs: DataFrame, ranks_file: str, most: int = SEQUENCE_TOKENS)
 def sum_of_squares(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece; ``lengths`` from 1 to ``most``.
 
-    Pieces of over a quarter of a sequence go first, longest first; the rest
-    follow in the given order and fill the gaps.
+    Pieces go longest first, and a sequence is opened when no open one has room.
     """
-    long = np.flatnonzero(4 * lengths > most)
-    order = np.concatenate([long[np.argsort(-lengths[long], kind="stable")], np.flatnonzero(4 * lengths <= most)])
+    order = np.argsort(-lengths, kind="stable")
     open_bins: list[list[int]] = [[] for _ in range(most + 1)]
     count = np.zeros(most + 1, np.int64)
     placed, offsets, bins = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
@@ -97,8 +95,7 @@ def sum_of_squares(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarr
         change = np.where(here > 0, 2 * (count[size:] - here) + 2, np.iinfo(np.int64).max)
         if here[-1]:
             change[-1] = 1 - 2 * here[-1]  # a full sequence is no longer counted
-        change[0] = 2 * count[size] + 1 if size < most else 0  # a new sequence
-        level = int(change.argmin())
+        level = int(change.argmin())  # 0 if there is no room: no open sequence is empty
         if level:
             chosen = open_bins[level].pop()
             count[level] -= 1
