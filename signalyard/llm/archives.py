@@ -81,8 +81,11 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     )
     revisits = held.join(repeated, "digest").where("page_id < refers_to").checkpoint()
     revisit = F.col("refers_to").isNotNull()
-    records = pages.join(revisits, ["page_id", "digest"], "left").select(
-        "*", F.posexplode(F.when(revisit, F.array(F.lit(b""))).otherwise(_chunks(F.col("html"), chunk_bytes))).alias("chunk", "data")
+    payload = F.when(revisit, F.array(F.lit(b""))).otherwise(_chunks(F.col("html"), chunk_bytes))
+    records = (
+        pages.join(revisits, ["page_id", "digest"], "left")
+        .withColumn("payload", payload)
+        .select("*", F.size("payload").alias("chunks"), F.posexplode("payload").alias("chunk", "data"))
     )
     first = F.col("chunk") == 0
     http = F.when(
@@ -101,7 +104,7 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
         _field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.regexp_replace("url", r"\s", "")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        _field("WARC-Segment-Number", F.col("chunk") + 1),
+        _field("WARC-Segment-Number", F.when(F.col("chunks") > 1, F.col("chunk") + 1)),
         _field("WARC-Segment-Origin-ID", F.when(~first, own_id)),
         _field("WARC-Profile", F.when(revisit, _IDENTICAL)),
         _field("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to"), F.col("digest")))),
@@ -117,7 +120,8 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The archives in ``path`` as ``record_id``, ``chunk`` (from 0) and ``data``, with
+    """The archives in ``path`` as ``record_id``, ``chunk`` (from 0, NULL for the only
+    chunk of a record) and ``data``, with
     ``record_type``, ``page_id``, ``refers_to``, ``digest`` and ``declared_bytes`` of
     the payload as the record states them."""
     raw = spark.read.option("lineSep", _VERSION).text(path).where("value <> ''")
@@ -128,7 +132,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
     parsed = raw.select("value", header.alias("header")).select(
         F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record_id"),
-        (F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)) - 1).alias("chunk"),
+        (field("WARC-Segment-Number").cast("int") - 1).alias("chunk"),
         field("WARC-Type").alias("record_type"),
         field("Page-ID").cast("long").alias("page_id"),
         field("Refers-To-Page-ID").cast("long").alias("refers_to"),
@@ -138,7 +142,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         ).alias("block"),
     )
     http = F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1)
-    first = F.col("chunk") == 0
+    first = F.coalesce("chunk", F.lit(0)) == 0
     return parsed.select(
         "record_id", "chunk", "record_type", "page_id", "refers_to", "digest",
         F.when(first, F.regexp_extract(http, r"(?im)^Content-Length: *(\d+)", 1).cast("long")).alias("declared_bytes"),
@@ -149,7 +153,8 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 def payload_records(chunks: DataFrame) -> DataFrame:
     """One row ``RECORDS`` per record of a chunk table.  Sizes and digests are taken
     from the chunks themselves, one at a time; a revisit has those that it states.
-    Chunks that occur twice count once."""
+    Chunks that occur twice count once.  Only records of several chunks are shuffled.
+    """
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = sha = None
@@ -176,8 +181,10 @@ def payload_records(chunks: DataFrame) -> DataFrame:
         if current is not None:
             yield _records([ended()])
 
-    ordered = chunks.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
-    return ordered.repartition("record_id").sortWithinPartitions("record_id", "chunk").mapInPandas(digests, RECORDS)
+    chunks = chunks.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    several = chunks.where("chunk IS NOT NULL").repartition("record_id").sortWithinPartitions("record_id", "chunk")
+    single = chunks.where("chunk IS NULL").withColumn("chunk", F.lit(0))
+    return single.unionByName(several).mapInPandas(digests, RECORDS)
 
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
