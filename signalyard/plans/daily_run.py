@@ -10,6 +10,7 @@ stopped part way ends, when started again, in the same state as one run.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,10 @@ def run_daily(raw: DataFrame, store: TableStore, feed_name: str, run_date, now)
     snapshot = quality.quality_snapshot(raw, clean, daily, cumulative, feed_name, run_date)
     store.upsert_history(QUALITY, snapshot, schemas.SNAPSHOT_KEYS, schemas.QUALITY_DAILY)
 
-    history = store.read_history(QUALITY, schemas.QUALITY_DAILY).where(F.col("feed_name") == feed_name)
+    # The rule looks back a few days, so at most two months are read.
+    day = _dt.date.fromisoformat(str(run_date)[:10])
+    months = {f"{d:%Y-%m}" for d in (day, day - _dt.timedelta(days=7))}
+    history = store.read_history(QUALITY, schemas.QUALITY_DAILY, months).where(F.col("feed_name") == feed_name)
     scored = scoring.score_current(history, thresholds, now, run_date).checkpoint(eager=True)
     store.upsert_history(ALERTS, scored, schemas.ALERT_KEYS, schemas.QUALITY_ALERTS)
     return scored

@@ -1,20 +1,17 @@
 """Layer tables on a shared file system, written so that reruns are safe.
 
-Two layouts are used:
-
-* **Versioned tables** (raw, clean, marts, thresholds) are replaced as a
-  whole.  Each replacement is written to a new ``version=<n>`` folder and
-  becomes current only once Spark has committed it (its ``_SUCCESS``
-  marker exists), so a failed write never loses the previous version and the
-  table being read is never overwritten in place.
-* **Dated history tables** (quality snapshots, alerts) hold a few rows per
-  feed and day, so they are partitioned by the month of ``run_date``
-  (``run_month``): a daily partition would be one tiny file per day, which
-  costs a file open per day on every read.  An upsert lists the months its
-  rows touch (bounded by the calendar, not by the data), reads only those
-  partitions, merges, checkpoints the merged rows to the cluster's
-  checkpoint folder, and then replaces exactly those partitions with dynamic
-  partition overwrite.  Other months are never rewritten.
+Nothing is ever overwritten: every write goes to new ``version=<n>`` folders and
+counts only once an empty marker file ``_versions/<n>`` exists, which is created
+after Spark has finished writing.  A write that stops half-way leaves the table as
+it was, and the next one takes a new number.
+
+* **Versioned tables** (raw, clean, marts, thresholds) are replaced as a whole; the
+  newest version is current.
+* **Dated history tables** (quality snapshots, alerts) hold a few rows per feed and
+  day, so they are kept by the month of ``run_date`` (``run_month``): a daily
+  partition would be one tiny file per day.  An upsert lists the months its rows
+  touch (bounded by the calendar, not by the data), reads only those, and writes a
+  new version of each.  Every month is read at its own newest version.
 
 Writers are assumed to be one job at a time per table.
 """
@@ -22,11 +19,11 @@ Writers are assumed to be one job at a time per table.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from signalyard.operators.merge import merge_rows, replace_rows
 
@@ -34,6 +31,8 @@ _VERSION_DIR = re.compile(r"^version=(\d+)$")
 _BATCH_DIR = re.compile(r"^batch=(\d+)$")
 # Partition column of the dated tables: the month of run_date as yyyy-MM.
 MONTH = "run_month"
+# Folder name of rows without a run date.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,6 +68,11 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        p = self._path(path)
+        p.getFileSystem(self._conf).create(p, True).close()
+
 
 class TableStore:
     """Named tables under ``root``."""
@@ -84,12 +88,10 @@ class TableStore:
     # Versioned tables -----------------------------------------------------------
 
     def committed_versions(self, name: str) -> list[int]:
-        versions = []
-        for child in self._fs.children(self.path(name)):
-            m = _VERSION_DIR.match(child)
-            if m and self._fs.exists(f"{self.path(name)}/{child}/_SUCCESS"):
-                versions.append(int(m.group(1)))
-        return sorted(versions)
+        return sorted(int(v) for v in self._fs.children(f"{self.path(name)}/_versions") if v.isdigit())
+
+    def _commit(self, name: str, version: int) -> None:
+        self._fs.touch(f"{self.path(name)}/_versions/{version}")
 
     def committed_batches(self, name: str) -> list[int]:
         """Batch folders (``batch=<id>``) of ``name`` that Spark committed."""
@@ -105,7 +107,7 @@ class TableStore:
         return versions[-1] if versions else None
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None or self._fs.exists(f"{self.path(name)}/_SUCCESS")
+        return self.current_version(name) is not None
 
     def read(self, name: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """Current (or the given) version of a versioned table."""
@@ -128,6 +130,7 @@ class TableStore:
             current = self.current_version(name)
             version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(f"{self.path(name)}/version={version}")
+        self._commit(name, version)
         return version
 
     def read_as_of(self, name: str, version: int, schema: StructType) -> DataFrame:
@@ -146,22 +149,41 @@ class TableStore:
 
     # Dated history tables -------------------------------------------------------
 
-    def read_history(self, name: str, schema: StructType) -> DataFrame:
-        """A dated table with columns in ``schema`` order; empty if missing."""
-        path = self.path(name)
-        if not self._fs.exists(f"{path}/_SUCCESS"):
+    def _month_versions(self, name: str) -> dict[str, list[int]]:
+        """All versions of each month, finished or not."""
+        months = {}
+        for child in self._fs.children(self.path(name)):
+            if child.startswith(f"{MONTH}="):
+                folders = map(_VERSION_DIR.match, self._fs.children(f"{self.path(name)}/{child}"))
+                months[child.removeprefix(f"{MONTH}=")] = [int(m.group(1)) for m in folders if m]
+        return months
+
+    def read_history(self, name: str, schema: StructType, months: Iterable[str] | None = None) -> DataFrame:
+        """A dated table, or only its ``months`` (``yyyy-MM``), with columns in
+        ``schema`` order; empty if missing."""
+        committed = set(self.committed_versions(name))
+        wanted = None if months is None else set(months)
+        paths = [
+            f"{self.path(name)}/{MONTH}={month}/version={max(finished)}"
+            for month, versions in sorted(self._month_versions(name).items())
+            if (wanted is None or month in wanted) and (finished := committed.intersection(versions))
+        ]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
-        return df.select(*schema.names)
-
-    def _read_months(self, name: str, schema: StructType, months: Sequence[str]) -> DataFrame:
-        path = self.path(name)
-        df = self.spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
-        return df.where(F.col(MONTH).isin(list(months))).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write_history(self, name: str, df: DataFrame, schema: StructType) -> None:
-        """Replace the whole dated table (used to create it)."""
-        _write_months(df.select(*schema.names), self.path(name), "static")
+        """Write the rows' months anew; used to create the table."""
+        seen = [v for versions in self._month_versions(name).values() for v in versions]
+        version = max([0, *seen, *self.committed_versions(name)]) + 1
+        (
+            df.select(*schema.names, F.date_format("run_date", "yyyy-MM").alias(MONTH), F.lit(version).alias("version"))
+            .repartition(MONTH)
+            .write.mode("append")
+            .partitionBy(MONTH, "version")
+            .parquet(self.path(name))
+        )
+        self._commit(name, version)
 
     def upsert_history(
         self,
@@ -174,38 +196,14 @@ class TableStore:
         """Merge ``source`` into the dated table; returns the merged rows of the
         touched dates.  Only the months of those dates are rewritten."""
         staged = source.checkpoint(eager=True)
-        dates = sorted(r[0] for r in staged.select("run_date").distinct().collect() if r[0] is not None)
-        if not self._fs.exists(f"{self.path(name)}/_SUCCESS"):
-            self.write_history(name, staged if update_columns is None else _widen(staged, schema), schema)
-            return self.read_history(name, schema).where(F.col("run_date").isin(dates))
-        months = sorted({d.strftime("%Y-%m") for d in dates})
-        existing = self._read_months(name, schema, months)
+        month = F.coalesce(F.date_format("run_date", "yyyy-MM"), F.lit(_NO_MONTH))
+        months = [r[0] for r in staged.select(month).distinct().collect()]
+        existing = self.read_history(name, schema, months)
         if update_columns is None:
             merged = replace_rows(existing, staged, keys)
         else:
             merged = merge_rows(existing, staged, keys, update_columns)
-        # The merged rows are made safe on shared storage before any partition
-        # of the table they were read from is replaced.
         merged = merged.select(*schema.names).checkpoint(eager=True)
-        _write_months(merged, self.path(name), "dynamic")
-        return merged.where(F.col("run_date").isin(dates))
-
-
-def _write_months(df: DataFrame, path: str, overwrite: str) -> None:
-    (
-        df.withColumn(MONTH, F.date_format("run_date", "yyyy-MM"))
-        .repartition(MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
-
-
-def _widen(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+        self.write_history(name, merged, schema)
+        touched = staged.select(F.col("run_date").alias("_touched")).distinct()
+        return merged.join(touched, F.col("run_date").eqNullSafe(F.col("_touched")), "left_semi")
