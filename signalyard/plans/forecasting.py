@@ -1,8 +1,8 @@
 """Forecasts and learned baselines.
 
-* Daily signups: a linear trend fitted to the recent gap-filled daily
-  series, scaled by day-of-week factors, with an interval from the fit's
-  residual spread.
+* Daily signups: a linear trend fitted to the whole gap-filled daily
+  series, in which recent days weigh more, scaled by day-of-week factors,
+  with an interval from the fit's residual spread.
 * Quality metrics: per feed, metric and weekday, the median and the median
   absolute deviation of the history give an expected range that adapts to
   each series instead of a fixed threshold.
@@ -22,16 +22,16 @@ from signalyard.sources import tables
 from signalyard.sources.storage import checkpoint_root
 
 FORECAST_DAYS = 28
-FIT_DAYS = 56
-SEASON_WEEKS = 12
 INTERVAL_Z = 1.96
+# A day weighs half as much as one that is this many days younger.
+HALF_LIFE_DAYS = 28
 
 RANGE_WIDTH = 3.0
 # Scale from MAD to a standard deviation for normally distributed values.
 MAD_TO_SD = 1.4826
 
 
-def forecast_daily(cumulative: DataFrame, days: int = FORECAST_DAYS, fit_days: int = FIT_DAYS) -> DataFrame:
+def forecast_daily(cumulative: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast ``days`` days after the last day of the gap-filled daily series.
 
     Columns: forecast_date, weekday (1 = Sunday), predicted_signups, lower,
@@ -40,32 +40,35 @@ def forecast_daily(cumulative: DataFrame, days: int = FORECAST_DAYS, fit_days: i
     # The series is read by several small aggregates; it is bounded by the
     # calendar, so it is materialised once in the checkpoint folder.
     checkpoint_root(cumulative.sparkSession)
-    series = cumulative.select("signup_date", F.col("new_customers").cast("double").alias("y")).checkpoint(eager=True)
-    last = series.agg(F.max("signup_date").alias("_last"))
-    bounds = last.withColumn("_from", F.date_sub("_last", fit_days - 1))
-    window = series.join(F.broadcast(bounds), F.col("signup_date").between(F.col("_from"), F.col("_last")))
-    window = window.withColumn("t", F.datediff("signup_date", "_from").cast("double"))
-    fit = window.agg(
-        F.regr_intercept("y", "t").alias("a"),
-        F.regr_slope("y", "t").alias("b"),
-        F.avg("y").alias("mean_y"),
+    days_only = cumulative.select("signup_date", F.col("new_customers").cast("double").alias("y")).checkpoint(eager=True)
+    ends = days_only.agg(F.min("signup_date").alias("_from"), F.max("signup_date").alias("_last"))
+    series = (
+        days_only.join(F.broadcast(ends))
+        .withColumn("t", F.datediff("signup_date", "_from").cast("double"))
+        .withColumn("w", F.pow(F.lit(0.5), F.datediff("_last", "signup_date") / HALF_LIFE_DAYS))
+    )
+    w, t, y = F.col("w"), F.col("t"), F.col("y")
+    mean_t, mean_y = F.sum(w * t) / F.sum(w), F.sum(w * y) / F.sum(w)
+    slope = F.try_divide(F.sum(w * t * y) / F.sum(w) - mean_t * mean_y, F.sum(w * t * t) / F.sum(w) - mean_t * mean_t)
+    fit = series.agg(
+        (mean_y - slope * mean_t).alias("a"),
+        slope.alias("b"),
+        mean_y.alias("mean_y"),
         F.min("signup_date").alias("fitted_from"),
         F.max("signup_date").alias("fitted_to"),
     )
-    season_from = F.date_sub("_last", 7 * SEASON_WEEKS - 1)
-    seasonal = series.join(F.broadcast(last), F.col("signup_date").between(season_from, F.col("_last")))
-    overall = seasonal.agg(F.avg("y").alias("_all"))
+    overall = series.agg(mean_y.alias("_all"))
     factors = (
-        seasonal.groupBy(F.dayofweek("signup_date").alias("weekday"))
-        .agg(F.avg("y").alias("_wd"))
+        series.groupBy(F.dayofweek("signup_date").alias("weekday"))
+        .agg(mean_y.alias("_wd"))
         .join(F.broadcast(overall), how="inner")
         .select("weekday", F.when(F.col("_all") > 0, F.col("_wd") / F.col("_all")).otherwise(F.lit(1.0)).alias("factor"))
     )
-    fitted = window.join(F.broadcast(fit), how="inner").join(
+    fitted = series.join(F.broadcast(fit), how="inner").join(
         F.broadcast(factors), F.dayofweek("signup_date") == F.col("weekday")
     )
     spread = fitted.agg(
-        F.sqrt(F.avg(F.pow(F.col("y") - (F.coalesce("a", "mean_y") + F.coalesce("b", F.lit(0.0)) * F.col("t")) * F.col("factor"), 2))).alias("rmse")
+        F.sqrt(F.sum(w * F.pow(F.col("y") - (F.coalesce("a", "mean_y") + F.coalesce("b", F.lit(0.0)) * F.col("t")) * F.col("factor"), 2)) / F.sum(w)).alias("rmse")
     )
     horizon = fit.join(F.broadcast(spread), how="inner").select(
         "*", F.explode(F.sequence(F.date_add("fitted_to", 1), F.date_add("fitted_to", days))).alias("forecast_date")
