@@ -33,17 +33,18 @@ def _scalar(df: DataFrame):
     return df.first()[0]
 
 
-def latest_load_date(raw: DataFrame, tz: str = "Asia/Tokyo") -> _dt.date | None:
-    """Local calendar date of the newest ``loaded_at``."""
-    return _scalar(raw.agg(local_date(F.max("loaded_at"), tz)))
+def latest_load_date(raw: DataFrame, tz: str = "Asia/Tokyo") -> _dt.date:
+    """Local calendar date of the newest ``loaded_at``; today if there are no rows."""
+    return _scalar(raw.agg(local_date(F.coalesce(F.max("loaded_at"), F.current_timestamp()), tz)))
 
 
-def latest_run_date(history: DataFrame) -> _dt.date | None:
-    """Newest ``run_date`` of a quality history."""
-    return _scalar(history.agg(F.max("run_date")))
+def latest_run_date(history: DataFrame, tz: str = "Asia/Tokyo") -> _dt.date:
+    """Newest ``run_date`` of a quality history; today if there are no rows."""
+    return _scalar(history.agg(F.coalesce(F.max("run_date"), local_date(F.current_timestamp(), tz))))
 
 
-def recent_load_cutoff(raw: DataFrame, days: int = RECENT_LOAD_DAYS) -> int | None:
-    """Instant ``days`` days before the newest ``loaded_at``, in epoch
-    microseconds (free of the Python process's time zone)."""
-    return _scalar(raw.agg(F.unix_micros(F.max("loaded_at") - F.make_dt_interval(F.lit(days)))))
+def recent_load_cutoff(raw: DataFrame, days: int = RECENT_LOAD_DAYS) -> int:
+    """Instant ``days`` days before the newest ``loaded_at`` (before now if there
+    are no rows), in epoch microseconds (free of the Python process's time zone)."""
+    newest = F.coalesce(F.max("loaded_at"), F.current_timestamp())
+    return _scalar(raw.agg(F.unix_micros(newest - F.make_dt_interval(F.lit(days)))))

@@ -34,10 +34,13 @@ def merge_increment(state: DataFrame, new_raw: DataFrame) -> DataFrame:
 
 
 def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = "clean_customers") -> int | None:
-    """Merge the rows loaded after the stored watermark into the stored clean
+    """Merge the rows loaded since the stored watermark into the stored clean
     table, write it as a new version, then record the highest ``loaded_at``
     processed.  Returns the new watermark (epoch microseconds).
 
+    Rows loaded exactly at the watermark are merged again, since more of them may
+    have arrived after the last run.
+
     A stop between the two writes is harmless: the next run merges the same
     rows again, which changes nothing.
     """
@@ -45,7 +48,7 @@ def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = "
     mark = None
     if store.exists(WATERMARK):
         mark = store.read(WATERMARK).first()[0]
-    new_raw = raw if mark is None else raw.where(F.col("loaded_at") > timestamp_literal(int(mark)))
+    new_raw = raw if mark is None else raw.where(F.col("loaded_at") >= timestamp_literal(int(mark)))
     new_raw = new_raw.checkpoint(eager=True)
     highest = new_raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if highest is None:
