@@ -77,8 +77,10 @@ def test_site_quality_on_held_out_labels(spark, data_root):
 
 
 def test_small_sites_stay_near_the_level_above(spark):
-    # A site of many bad documents, one of many good ones, and one with a single bad document.
-    rows = [(i, "#$ " * 30, "bad", None) for i in range(60)] + [(i, "plain words", "good", "p") for i in range(60)] + [(None, "#$ " * 30, "new", "p")]
+    # A site of mostly bad documents, one of mostly good ones, and one with a single bad document.
+    bad, good = "#$ " * 30, "plain words"
+    rows = [(i, bad if i % 6 else good, "bad", None) for i in range(60)] + [(i, good if i % 6 else bad, "good", "p") for i in range(60)]
+    rows.append((None, bad, "new", "p"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     found = site.site_quality(docs, site.TextClassifier([], [2.0, -6.0, 0, 0, 0, 0, 0]), F.col("source"), F.col("lang"))
     hosts = {round(r.host_quality, 6) for r in found.collect()}
