@@ -194,11 +194,15 @@ def judge(text: str | None, field: LineField) -> tuple:
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit the line field to documents with a ``quality`` of 1 or 0 in ``labels``:
     up to ``FITTED_DOCUMENTS`` of each, the same ones in every run."""
-    judged = docs.select("doc_id", "text").where(F.length("text") <= FITTED_CHARS).join(labels, "doc_id")
+    labels = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    # Texts are read only once their ids are chosen.
+    judged = docs.where(F.length("text") <= FITTED_CHARS).select("doc_id").join(labels, "doc_id").distinct()
     sample = []
     for quality in (0, 1):
-        rows = judged.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "text").limit(FITTED_DOCUMENTS)
-        sample += [(r.text, bool(quality)) for r in rows.select("text").collect()]
+        rows = judged.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCUMENTS)
+        chosen = [r.doc_id for r in rows.collect()]
+        texts = docs.where(F.col("doc_id").isin(chosen) & (F.length("text") <= FITTED_CHARS)).select("text").distinct()
+        sample += [(text, bool(quality)) for text in sorted(r.text for r in texts.collect())]
     return fit_line_field(sample)
 
 
