@@ -89,38 +89,36 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
     document with a smaller ``doc_id`` has, and ``cut_words``, how many went.
 
     A document whose whole text is repeated is left with an empty text.  Rows with
-    equal ``doc_id`` and ``text`` are the same document; those with equal
-    ``doc_id`` only are ordered by a hash of the text.  NULL texts and rows with a
-    NULL ``doc_id`` stay as they are.  An input column ``cut_words`` is replaced.
+    equal ``doc_id`` lose nothing to each other.  NULL texts and rows with a NULL
+    ``doc_id`` stay as they are.  An input column ``cut_words`` is replaced.
     """
     columns = [c for c in docs.columns if c != "cut_words"]
-    docs = docs.select(*columns, F.xxhash64("text").alias("_text_hash"))
+    docs = docs.select(*columns, F.hash("text").alias("_text_hash"))
     split = F.split("text", LINE_STARTS)
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.struct(F.col("doc_id").alias("id"), F.col("_text_hash").alias("text")).alias("doc"),
-        F.posexplode(split).alias("line", "content"),
+        F.col("doc_id").alias("id"), "_text_hash", F.posexplode(split).alias("line", "content")
     )
     content = F.trim(F.regexp_replace("content", r"\s+$", ""))
     lines = (
-        numbered.select("doc", "line", content.alias("content"))
+        numbered.select("id", "_text_hash", "line", content.alias("content"))
         .where("content <> ''")
         .select(
-            "doc", "line", F.xxhash64("content").alias("hash"),
+            "id", "_text_hash", "line", F.xxhash64("content").alias("hash"),
             (F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1).alias("words"),
         )
     )
     first = (
         lines.groupBy("hash")
-        .agg(F.min(F.struct("doc", "line")).alias("first"), F.max("doc").alias("_last"))
-        .where("first.doc < _last")
+        .agg(F.min(F.struct("id", "line")).alias("first"), F.max("id").alias("_last"))
+        .where("first.id < _last")
         .select("hash", "first")
         .checkpoint()
     )
-    entry = F.struct("line", F.xxhash64("first.doc").alias("holder"), F.col("first.line").alias("place"), "words")
+    entry = F.struct("line", F.xxhash64("first.id").alias("holder"), F.col("first.line").alias("place"), "words")
     shared = (
         lines.join(first, "hash")
-        .where("first.doc < doc")
-        .groupBy("doc")
+        .where("first.id < id")
+        .groupBy("id", "_text_hash")
         .agg(F.array_sort(F.collect_set(entry)).alias("shared"))  # no more than the document's own lines
     )
 
@@ -131,9 +129,9 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
         )
 
     cuts = (
-        shared.select("doc", blocks("shared.line", "shared.holder", "shared.place", "shared.words").alias("_cuts"))
+        shared.select("id", "_text_hash", blocks("shared.line", "shared.holder", "shared.place", "shared.words").alias("_cuts"))
         .where(F.size("_cuts") > 0)
-        .select(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_of_text"), "_cuts")
+        .select(F.col("id").alias("_id"), F.col("_text_hash").alias("_of_text"), "_cuts")
         .checkpoint()
     )
     left = F.filter(split, lambda _, i: ~F.exists("_cuts", lambda cut: i.between(cut[0], cut[1])))
