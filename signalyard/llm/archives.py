@@ -5,8 +5,9 @@ record of its own (``response`` first, then ``continuation``), so neither side
 has to build a whole record.  Read back, an archive is a table of chunks keyed by
 record and chunk number; payload digests are carried from chunk to chunk.
 
-Spark's text source writes and reads the files, so they can be on any storage,
-are committed task by task, and large ones are read in splits.  The version line
+Spark's text source writes and reads the files, so they can be on any storage and
+are committed task by task.  They are compressed, as web archives usually are; each
+holds what one task wrote and is read as a stream.  The version line
 separates the records; a payload that holds its text is segmented in the middle
 of it, so it never appears inside a record.
 """
@@ -114,9 +115,9 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
         _field("Content-Length", F.octet_length(http) + F.octet_length("data")),
         F.lit("\r\n"),
     )
-    records.select(F.concat(header, http, F.col("data").cast("string")).alias("value")).write.option(
-        "lineSep", "\r\n\r\n"
-    ).text(path)
+    records.select(F.concat(header, http, F.col("data").cast("string")).alias("value")).write.text(
+        path, compression="gzip", lineSep="\r\n\r\n"
+    )
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
