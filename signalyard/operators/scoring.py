@@ -11,8 +11,9 @@ the limits and how a zero baseline or NULL rate is read:
 * ``v1.1``: the previous calendar day's value with fixed limits by class.
 
 All rules score one run date or every date at once: the baselines come from
-a range frame measured in calendar days, so a date's window never reaches
-further back than the single-date job would read.
+range frames measured in calendar days, so a date's window never reaches
+further back than the single-date job would read.  The frames run over whole
+snapshots, which become one row per metric only afterwards.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard import schemas
 from signalyard.functions import date_literal, timestamp_literal
-from signalyard.operators.series import trailing_frame
+from signalyard.operators.series import day_number
 
 RULE_CURRENT = "v2_avg3d_thresholds"
 RULE_AVG3D = "v2_avg3d"
@@ -38,8 +39,6 @@ ROW_LIMITS = (50, 0.3)
 OTHER_LIMITS = (5, 1.0)
 CUMULATIVE_METRIC = "mart_latest_cumulative"
 
-SERIES_KEYS = ("feed_name", "metric_name")
-
 
 def metrics_long(history: DataFrame, metrics: Sequence[str] = schemas.SCORED_METRICS) -> DataFrame:
     """One row per snapshot and metric: feed_name, run_date, metric_name, metric_value.
@@ -68,29 +67,42 @@ def on_run_date(df: DataFrame, run_date: str | _dt.date | None) -> DataFrame:
     return df.where(F.col("run_date") == date_literal(run_date))
 
 
-def with_baselines(long: DataFrame, days_back: int, with_mean: bool = True) -> DataFrame:
-    """Add ``prev_value`` (value of the latest snapshot 1..days_back days
-    earlier, NULLs included) and ``avg_3d`` (mean of the non-NULL values there)."""
-    frame = trailing_frame(SERIES_KEYS, "run_date", -days_back, -1)
-    out = long.withColumn("prev_value", F.last("metric_value", ignorenulls=False).over(frame))
-    if with_mean:
-        out = out.withColumn("avg_3d", F.avg("metric_value").over(frame))
-    return out
-
+def with_baselines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per snapshot and scored metric with the values it is compared to.
 
-def with_changes(df: DataFrame, with_mean: bool = True) -> DataFrame:
-    """Differences and ratios against the previous value and the mean.
-
-    Division by 0 or NULL gives NULL.
+    ``prev_value`` is the value of the latest snapshot one to three days earlier,
+    ``prev_day_value`` that of the day before (NULLs included), ``avg_3d`` the mean of
+    the non-NULL values one to three days earlier.  ``carried`` columns of the
+    snapshot are repeated on its rows.
     """
-    out = df.withColumn("delta_value", F.col("metric_value") - F.col("prev_value")).withColumn(
-        "change_rate", F.try_divide(F.col("delta_value").cast("double"), F.col("prev_value").cast("double"))
+    series = Window.partitionBy("feed_name").orderBy("_day")
+    recent = series.rangeBetween(-3, -1)
+    counts = F.struct(*[F.col(m).cast("bigint").alias(m) for m in schemas.SCORED_METRICS])
+    wide = history.withColumn("_day", day_number("run_date")).withColumns(
+        {
+            "_previous": F.last(counts).over(recent),
+            "_day_before": F.last(counts).over(series.rangeBetween(-1, -1)),
+            **{f"_mean_{m}": F.avg(m).over(recent) for m in schemas.SCORED_METRICS},
+        }
     )
-    if with_mean:
-        out = out.withColumn("delta_from_avg", F.col("metric_value").cast("double") - F.col("avg_3d")).withColumn(
-            "rate_from_avg", F.try_divide(F.col("delta_from_avg"), F.col("avg_3d"))
+    rows = [
+        F.struct(
+            F.lit(m).alias("metric_name"),
+            F.col(m).cast("bigint").alias("metric_value"),
+            F.col("_previous")[m].alias("prev_value"),
+            F.col("_day_before")[m].alias("prev_day_value"),
+            F.col(f"_mean_{m}").alias("avg_3d"),
         )
-    return out
+        for m in schemas.SCORED_METRICS
+    ]
+    return wide.select("feed_name", "run_date", *carried, F.inline(F.array(*rows)))
+
+
+def _change(base: Column) -> tuple[Column, Column]:
+    """Difference of the metric's value to ``base`` and its ratio to ``base``,
+    which is NULL for a ``base`` of 0 or NULL."""
+    delta = F.col("metric_value") - base
+    return delta, F.try_divide(delta.cast("double"), base.cast("double"))
 
 
 def enabled_thresholds(thresholds: DataFrame, metrics: Sequence[str] = schemas.SCORED_METRICS) -> DataFrame:
@@ -119,97 +131,113 @@ def enabled_thresholds(thresholds: DataFrame, metrics: Sequence[str] = schemas.S
     )
 
 
-def _class_limits() -> tuple[Column, Column]:
+def _fixed_verdict(base: Column, previous: Column) -> tuple[Column, Column]:
+    """Spike and drop against ``base`` with the fixed limits by metric class; the
+    running total only drops, against ``previous``."""
     is_row = F.col("metric_name").isin(list(ROW_COUNT_METRICS))
-    abs_limit = F.when(is_row, F.lit(ROW_LIMITS[0])).otherwise(F.lit(OTHER_LIMITS[0])).cast("bigint")
-    rate_limit = F.when(is_row, F.lit(ROW_LIMITS[1])).otherwise(F.lit(OTHER_LIMITS[1])).cast("double")
-    return abs_limit, rate_limit
-
-
-def _stamp(df: DataFrame, rule: str, now, threshold_abs: Column, threshold_rate: Column) -> DataFrame:
-    return (
-        df.withColumn("is_anomaly", F.col("is_spike") | F.col("is_drop"))
-        .withColumn("rule_version", F.lit(rule))
-        .withColumn("threshold_abs", threshold_abs)
-        .withColumn("threshold_rate", threshold_rate)
-        .withColumn("created_at", timestamp_literal(now))
+    abs_limit = F.when(is_row, F.lit(ROW_LIMITS[0])).otherwise(F.lit(OTHER_LIMITS[0]))
+    rate_limit = F.when(is_row, F.lit(ROW_LIMITS[1])).otherwise(F.lit(OTHER_LIMITS[1]))
+    cumulative = F.col("metric_name") == F.lit(CUMULATIVE_METRIC)
+    delta, rate = _change(base)
+    unknown = F.when(base.isNull(), F.lit(False))
+    spike = unknown.when(cumulative, F.lit(False)).otherwise((delta >= abs_limit) | (rate >= rate_limit))
+    drop = unknown.when(cumulative, F.col("metric_value") - previous < 0).otherwise(
+        (-delta >= abs_limit) | (-rate >= rate_limit)
+    )
+    return spike, drop
+
+
+def _day_over_day_verdict() -> tuple[Column, Column]:
+    return _fixed_verdict(F.col("prev_day_value"), F.col("prev_day_value"))
+
+
+def _avg3d_verdict() -> tuple[Column, Column]:
+    return _fixed_verdict(F.col("avg_3d"), F.col("prev_value"))
+
+
+def _configured_verdict() -> tuple[Column, Column]:
+    """Spike and drop against the mean with the metric's own limits."""
+    avg, abs_limit, rate_limit = F.col("avg_3d"), F.col("threshold_abs"), F.col("threshold_rate")
+    cumulative = F.col("metric_type") == F.lit("cumulative")
+    delta, rate = _change(avg)
+    unknown = F.when(avg.isNull(), F.lit(False))
+
+    def beyond(delta: Column, rate: Column) -> Column:
+        far = delta >= abs_limit
+        return F.when(avg == 0, far).otherwise(far | (F.coalesce(rate, F.lit(0.0)) >= rate_limit))
+
+    spike = unknown.when(cumulative, F.lit(False)).otherwise(beyond(delta, rate))
+    drop = unknown.when(cumulative, F.col("metric_value") - F.col("prev_value") < 0).otherwise(beyond(-delta, -rate))
+    return spike, drop
+
+
+def _alert_rows(df: DataFrame, verdict: tuple[Column, Column], rule: str, now) -> DataFrame:
+    """Changes, verdict and audit columns of scored rows, in stored order."""
+    spike, drop = verdict
+    delta_value, change_rate = _change(F.col("prev_value"))
+    delta_from_avg, rate_from_avg = _change(F.col("avg_3d"))
+    return df.withColumns({"is_spike": spike, "is_drop": drop}).withColumns(
+        {
+            "delta_value": delta_value,
+            "change_rate": change_rate,
+            "delta_from_avg": delta_from_avg,
+            "rate_from_avg": rate_from_avg,
+            "is_anomaly": F.col("is_spike") | F.col("is_drop"),
+            "rule_version": F.lit(rule),
+            "created_at": timestamp_literal(now),
+        }
+    ).select(*schemas.QUALITY_ALERTS.names)
+
+
+def _with_row_limits(df: DataFrame) -> DataFrame:
+    """The limits that the archived rules record on every row."""
+    return df.withColumns(
+        {"threshold_abs": F.lit(ROW_LIMITS[0]).cast("bigint"), "threshold_rate": F.lit(ROW_LIMITS[1]).cast("double")}
     )
 
 
 def score_current(history: DataFrame, thresholds: DataFrame, now, run_date=None) -> DataFrame:
     """Current rule: each enabled metric against its three-day mean with
     per-metric limits.  ``run_date`` None scores every snapshot date."""
-    long = metrics_long(window_of(history, run_date, 3))
-    limits = enabled_thresholds(thresholds)
-    # Disabled and unconfigured metrics are dropped before the window shuffle.
-    configured = long.join(F.broadcast(limits), "metric_name")
-    scored = on_run_date(with_changes(with_baselines(configured, 3)), run_date)
-
-    avg, dfa, rfa = F.col("avg_3d"), F.col("delta_from_avg"), F.col("rate_from_avg")
-    abs_l, rate_l = F.col("threshold_abs"), F.col("threshold_rate")
-    cumulative = F.col("metric_type") == F.lit("cumulative")
-    spike = (
-        F.when(avg.isNull(), F.lit(False))
-        .when(cumulative, F.lit(False))
-        .when(avg == 0, dfa >= abs_l)
-        .otherwise((dfa >= abs_l) | (F.coalesce(rfa, F.lit(0.0)) >= rate_l))
-    )
-    drop = (
-        F.when(avg.isNull(), F.lit(False))
-        .when(cumulative, F.col("delta_value") < 0)
-        .when(avg == 0, -dfa >= abs_l)
-        .otherwise((-dfa >= abs_l) | (F.coalesce(-rfa, F.lit(0.0)) >= rate_l))
-    )
-    judged = scored.withColumn("is_spike", spike).withColumn("is_drop", drop)
-    out = _stamp(judged, RULE_CURRENT, now, abs_l, rate_l)
-    return out.select(*schemas.QUALITY_ALERTS.names)
+    rows = on_run_date(with_baselines(window_of(history, run_date, 3)), run_date)
+    configured = rows.join(F.broadcast(enabled_thresholds(thresholds)), "metric_name")
+    return _alert_rows(configured, _configured_verdict(), RULE_CURRENT, now)
 
 
 def score_avg3d(history: DataFrame, now, run_date=None) -> DataFrame:
     """Archived rule v2_avg3d: all eight metrics against the three-day mean
     with fixed limits by metric class."""
-    long = metrics_long(window_of(history, run_date, 3))
-    scored = on_run_date(with_changes(with_baselines(long, 3)), run_date)
-    abs_l, rate_l = _class_limits()
-    avg, dfa, rfa = F.col("avg_3d"), F.col("delta_from_avg"), F.col("rate_from_avg")
-    cumulative = F.col("metric_name") == F.lit(CUMULATIVE_METRIC)
-    spike = (
-        F.when(avg.isNull(), F.lit(False))
-        .when(cumulative, F.lit(False))
-        .otherwise((dfa >= abs_l) | (rfa >= rate_l))
-    )
-    drop = (
-        F.when(avg.isNull(), F.lit(False))
-        .when(cumulative, F.col("delta_value") < 0)
-        .otherwise((-dfa >= abs_l) | (-rfa >= rate_l))
-    )
-    judged = scored.withColumn("is_spike", spike).withColumn("is_drop", drop)
-    out = _stamp(
-        judged, RULE_AVG3D, now, F.lit(ROW_LIMITS[0]).cast("bigint"), F.lit(ROW_LIMITS[1]).cast("double")
-    )
-    return out.select(*schemas.QUALITY_ALERTS.names)
+    rows = on_run_date(with_baselines(window_of(history, run_date, 3)), run_date)
+    return _alert_rows(_with_row_limits(rows), _avg3d_verdict(), RULE_AVG3D, now)
 
 
 def score_day_over_day(history: DataFrame, now, run_date=None) -> DataFrame:
     """Archived rule v1.1: all eight metrics against the previous calendar
     day's snapshot with fixed limits by class; no mean columns."""
-    long = metrics_long(window_of(history, run_date, 1))
-    scored = on_run_date(with_changes(with_baselines(long, 1, with_mean=False), with_mean=False), run_date)
-    abs_l, rate_l = _class_limits()
-    prev, delta, rate = F.col("prev_value"), F.col("delta_value"), F.col("change_rate")
-    cumulative = F.col("metric_name") == F.lit(CUMULATIVE_METRIC)
-    spike = (
-        F.when(prev.isNull(), F.lit(False))
-        .when(cumulative, F.lit(False))
-        .otherwise((delta >= abs_l) | (rate >= rate_l))
-    )
-    drop = (
-        F.when(prev.isNull(), F.lit(False))
-        .when(cumulative, delta < 0)
-        .otherwise((-delta >= abs_l) | (-rate >= rate_l))
-    )
-    judged = scored.withColumn("is_spike", spike).withColumn("is_drop", drop)
-    out = _stamp(
-        judged, RULE_DAY_OVER_DAY, now, F.lit(ROW_LIMITS[0]).cast("bigint"), F.lit(ROW_LIMITS[1]).cast("double")
+    rows = on_run_date(with_baselines(window_of(history, run_date, 1)), run_date)
+    rows = rows.withColumn("prev_value", F.col("prev_day_value"))
+    scored = _alert_rows(_with_row_limits(rows), _day_over_day_verdict(), RULE_DAY_OVER_DAY, now)
+    return scored.select(*schemas.DAY_OVER_DAY_COLUMNS)
+
+
+def anomalies_by_rule(history: DataFrame, thresholds: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``is_anomaly`` of all three rules side by side for every snapshot and metric,
+    from one pass over the history.
+
+    ``current_anomaly`` is NULL where ``is_configured`` is not TRUE, because the current
+    rule does not score a metric without an enabled threshold.
+    """
+    limits = enabled_thresholds(thresholds).withColumn("is_configured", F.lit(True))
+    rows = with_baselines(history, carried).join(F.broadcast(limits), "metric_name", "left")
+    verdicts = {
+        "v11_anomaly": _day_over_day_verdict(), "avg3d_anomaly": _avg3d_verdict(), "current_anomaly": _configured_verdict()
+    }
+    return rows.select(
+        *schemas.ALERT_KEYS,
+        *carried,
+        "is_configured",
+        *[
+            (F.when(F.col("is_configured"), spike | drop) if name == "current_anomaly" else spike | drop).alias(name)
+            for name, (spike, drop) in verdicts.items()
+        ],
     )
-    return out.select(*schemas.DAY_OVER_DAY_COLUMNS)

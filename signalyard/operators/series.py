@@ -63,15 +63,6 @@ def day_number(date_col: str) -> Column:
     return F.unix_date(F.col(date_col))
 
 
-def trailing_frame(partition: Sequence[str], date_col: str, first_day: int, last_day: int):
-    """Window over the same partition covering ``date + first_day .. date + last_day``.
-
-    A range frame on the day number, so missing dates shorten the window
-    instead of letting it reach further back.
-    """
-    return Window.partitionBy(*partition).orderBy(day_number(date_col)).rangeBetween(first_day, last_day)
-
-
 def runs_of_consecutive_dates(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
     """Label maximal runs of consecutive calendar dates per key.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard import schemas
-from signalyard.functions import timestamp_literal
+from signalyard.functions import date_literal, timestamp_literal
 from signalyard.operators import scoring
 from signalyard.operators.merge import merge_rows, replace_rows
 from signalyard.plans import defaults, quality
@@ -67,18 +67,31 @@ def upsert_alerts_partial(alerts: DataFrame, source: DataFrame) -> DataFrame:
     return merge_rows(alerts, source, schemas.ALERT_KEYS, update)
 
 
-def rule_disagreements(day_over_day: DataFrame, avg3d: DataFrame, current: DataFrame) -> DataFrame:
+def rule_disagreements(history: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Keys scored by all three rules whose is_anomaly values are not all
     equal, NULL counting as a value of its own."""
-    k = list(schemas.ALERT_KEYS)
-    a = day_over_day.select(*k, F.col("is_anomaly").alias("v11_anomaly"))
-    b = avg3d.select(*k, F.col("is_anomaly").alias("avg3d_anomaly"))
-    c = current.select(*k, F.col("is_anomaly").alias("current_anomaly"))
-    joined = a.join(b, k).join(c, k)
-    same = F.col("v11_anomaly").eqNullSafe(F.col("avg3d_anomaly")) & F.col("avg3d_anomaly").eqNullSafe(
-        F.col("current_anomaly")
-    )
-    return joined.where(~same)
+    verdicts = ["v11_anomaly", "avg3d_anomaly", "current_anomaly"]
+    v11, avg3d, current = map(F.col, verdicts)
+    scored = scoring.anomalies_by_rule(history, thresholds).where("is_configured")
+    return scored.where(~(v11.eqNullSafe(avg3d) & avg3d.eqNullSafe(current))).select(*schemas.ALERT_KEYS, *verdicts)
+
+
+def rescore(history: DataFrame, thresholds: DataFrame, rule_version: str, now, first_date=None, last_date=None) -> DataFrame:
+    """Alert rows of one rule version for every snapshot from ``first_date`` to
+    ``last_date`` (None: no bound); earlier snapshots still serve as baselines."""
+    if first_date is not None:
+        history = history.where(F.col("run_date") >= F.date_sub(date_literal(first_date), 3))
+    if last_date is not None:
+        history = history.where(F.col("run_date") <= date_literal(last_date))
+    if rule_version == scoring.RULE_CURRENT:
+        scored = scoring.score_current(history, thresholds, now)
+    elif rule_version == scoring.RULE_AVG3D:
+        scored = scoring.score_avg3d(history, now)
+    elif rule_version == scoring.RULE_DAY_OVER_DAY:
+        scored = scoring.score_day_over_day(history, now)
+    else:
+        raise ValueError(f"unknown rule version {rule_version!r}")
+    return scored if first_date is None else scored.where(F.col("run_date") >= date_literal(first_date))
 
 
 def threshold_what_if(configured: DataFrame, default: DataFrame) -> DataFrame:
@@ -136,11 +149,7 @@ def alerts_backtest_day_over_day_from_dir(spark: SparkSession, data_dir: str) ->
 
 
 def rule_version_comparison_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_disagreements(
-        alerts_backtest_day_over_day_from_dir(spark, data_dir),
-        alerts_backtest_avg3d_from_dir(spark, data_dir),
-        alerts_backtest_current_from_dir(spark, data_dir),
-    )
+    return rule_disagreements(tables.quality_daily(spark, data_dir), tables.alert_thresholds(spark, data_dir))
 
 
 def threshold_backtest_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +177,16 @@ def upsert_alerts_partial_from_dir(spark: SparkSession, data_dir: str) -> DataFr
     return upsert_alerts_partial(tables.quality_alerts(spark, data_dir), source)
 
 
+def backfill_alerts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dates up to today scored again by the three-day-mean rule and merged
+    into the stored alerts."""
+    source = rescore(
+        tables.quality_daily(spark, data_dir), tables.alert_thresholds(spark, data_dir), scoring.RULE_AVG3D,
+        defaults.DEFAULT_NOW, last_date=defaults.today(spark),
+    )
+    return upsert_alerts(tables.quality_alerts(spark, data_dir), source)
+
+
 # Jobs that write --------------------------------------------------------------------
 
 THRESHOLDS_TABLE = "alert_thresholds"
@@ -182,3 +201,21 @@ def seed_thresholds_table(store, now, name: str = THRESHOLDS_TABLE) -> DataFrame
     existing = store.read(name, schemas.ALERT_THRESHOLDS)
     store.replace(name, seed_thresholds(existing, default_thresholds(spark, now)))
     return store.read(name, schemas.ALERT_THRESHOLDS)
+
+
+def backfill_alerts_table(
+    store, history: DataFrame, thresholds: DataFrame, rule_version: str, first_date=None, last_date=None, now=None,
+    name: str = "quality_alerts",
+) -> DataFrame:
+    """Score past dates again under any of the three rule versions and merge the rows
+    into the stored alerts; returns the merged rows of the scored dates.
+
+    Without ``last_date`` it goes up to today in Asia/Tokyo, without ``now`` rows are
+    stamped with the current time.  Only the touched months are written, each as a new
+    version, so a run that stops can be started again.
+    """
+    last_date = last_date or defaults.today(store.spark)
+    source = rescore(history, thresholds, rule_version, now or defaults.current_time(), first_date, last_date)
+    partial = rule_version == scoring.RULE_DAY_OVER_DAY
+    columns = [c for c in schemas.DAY_OVER_DAY_COLUMNS if c not in schemas.ALERT_KEYS] if partial else None
+    return store.upsert_history(name, source, schemas.ALERT_KEYS, schemas.QUALITY_ALERTS, columns)

@@ -152,6 +152,29 @@ def email_domain_monthly(clean: DataFrame, tz: str = TOKYO) -> DataFrame:
     )
 
 
+def email_change_rate(raw: DataFrame, tz: str = TOKYO) -> DataFrame:
+    """Per local month, the customers whose latest record changed their email.
+
+    The email before is that of the latest record at an earlier time.  Records are
+    first reduced to one per customer and time, and each task then forwards a
+    customer's two latest, so a customer with very many records is no burden.
+    """
+    timed = cleaning.normalized_records(raw).where(F.col("created_at").isNotNull())
+    # Of records at one time the smallest email counts, NULL first.
+    by_time = timed.groupBy("customer_id", "created_at").agg(F.min(F.struct("email")).alias("_email"))
+    latest_first = Window.partitionBy("customer_id").orderBy(F.col("created_at").desc())
+    two = by_time.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= 2)
+    customers = two.groupBy("customer_id").agg(
+        F.max("created_at").alias("_t"),
+        (~F.max_by("_email", "created_at").eqNullSafe(F.min_by("_email", "created_at"))).alias("_changed"),
+    )
+    return (
+        customers.groupBy(local_month("_t", tz).alias("month"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_changed").alias("changed"))
+        .withColumn("change_rate", F.col("changed").cast("double") / F.col("customers"))
+    )
+
+
 def top_repeated_ids(raw: DataFrame, n: int = TOP_IDS) -> DataFrame:
     """The ``n`` ids with the most raw rows; ties by id in code-point order.
 
@@ -407,6 +430,10 @@ def approx_arrival_lag_quantiles_from_dir(spark: SparkSession, data_dir: str) ->
     return arrival_lag_quantiles(_raw(spark, data_dir))
 
 
+def email_change_rate_monthly_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return email_change_rate(_raw(spark, data_dir))
+
+
 # Jobs that write --------------------------------------------------------------------
 
 

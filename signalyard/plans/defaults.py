@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import local_date
@@ -33,6 +33,16 @@ def _scalar(df: DataFrame):
     return df.first()[0]
 
 
+def today(spark: SparkSession, tz: str = "Asia/Tokyo") -> _dt.date:
+    """The current local calendar date."""
+    return _scalar(spark.range(1).select(local_date(F.current_timestamp(), tz)))
+
+
+def current_time() -> str:
+    """The current time as UTC text."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def latest_load_date(raw: DataFrame, tz: str = "Asia/Tokyo") -> _dt.date:
     """Local calendar date of the newest ``loaded_at``; today if there are no rows."""
     return _scalar(raw.agg(local_date(F.coalesce(F.max("loaded_at"), F.current_timestamp()), tz)))

@@ -3,12 +3,15 @@ configuration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard import schemas
+from signalyard.functions import date_literal
 from signalyard.operators import scoring
-from signalyard.operators.series import runs_of_consecutive_dates, trailing_frame
+from signalyard.operators.series import day_number, runs_of_consecutive_dates
 from signalyard.plans import alerting, defaults
 from signalyard.sources import tables
 
@@ -23,17 +26,8 @@ def quality_metrics_long(history: DataFrame) -> DataFrame:
 def metric_baselines(history: DataFrame) -> DataFrame:
     """Previous value (latest snapshot 1-3 days before), value exactly one day
     before, and mean of the non-NULL values 1-3 days before."""
-    long = scoring.metrics_long(history)
-    three = trailing_frame(scoring.SERIES_KEYS, "run_date", -3, -1)
-    one = trailing_frame(scoring.SERIES_KEYS, "run_date", -1, -1)
-    return long.select(
-        "feed_name",
-        "run_date",
-        "metric_name",
-        "metric_value",
-        F.last("metric_value").over(three).alias("prev_value"),
-        F.last("metric_value").over(one).alias("prev_day_value"),
-        F.avg("metric_value").over(three).alias("avg_3d"),
+    return scoring.with_baselines(history).select(
+        "feed_name", "run_date", "metric_name", "metric_value", "prev_value", "prev_day_value", "avg_3d"
     )
 
 
@@ -145,6 +139,78 @@ def threshold_config_issues(thresholds: DataFrame) -> DataFrame:
     return exploded.groupBy("metric_name", "issue").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def snapshot_freshness(history: DataFrame, as_of: str | _dt.date) -> DataFrame:
+    """Per feed, its last snapshot up to ``as_of`` and whether the daily job is late:
+    it records one snapshot per feed and date, so a day without one is a day late."""
+    last = history.where(F.col("run_date") <= date_literal(as_of)).groupBy("feed_name").agg(
+        F.max("run_date").alias("last_run_date")
+    )
+    days = F.datediff(date_literal(as_of), "last_run_date").cast("bigint")
+    return last.withColumn("days_since", days).withColumn("is_late", F.col("days_since") >= 1)
+
+
+def alert_notifications(alerts: DataFrame) -> DataFrame:
+    """Per feed and date, the metrics that newly went wrong (``raised``) or recovered
+    (``cleared``), and how many are open afterwards.
+
+    Each metric's stored verdicts are followed by date, whatever their rule version;
+    unknown ones are left out.  A problem that goes on gives no further row.  A feed
+    has one row per metric and date, so both windows are as long as the calendar.
+    """
+    known = alerts.where(F.col("is_anomaly").isNotNull()).select("feed_name", "metric_name", "run_date", "is_anomaly")
+    before = F.lag("is_anomaly", 1, False).over(Window.partitionBy("feed_name", "metric_name").orderBy("run_date"))
+    changed = known.withColumn("_before", before).where(F.col("is_anomaly") != F.col("_before"))
+
+    def names(condition: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(condition, F.col("metric_name"))))
+
+    by_date = changed.groupBy("feed_name", "run_date").agg(
+        names(F.col("is_anomaly")).alias("raised"), names(~F.col("is_anomaly")).alias("cleared")
+    )
+    so_far = Window.partitionBy("feed_name").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    opened = F.sum(F.size("raised") - F.size("cleared")).over(so_far)
+    return by_date.withColumn("open_metrics", opened.cast("bigint"))
+
+
+# Days after an anomaly in which a health flag confirms it.
+CONFIRMING_DAYS = 3
+
+
+def alert_precision(history: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """How many of each rule's anomalies a health flag of the same feed follows
+    within ``CONFIRMING_DAYS`` days, per flag and for any of them.
+
+    The flags ahead are looked up on the snapshots, in the same ordering that gives
+    the rules their baselines, so the history is shuffled once.
+    """
+    flags = [*schemas.SNAPSHOT_FLAGS, "any"]
+    ahead = Window.partitionBy("feed_name").orderBy("_day").rangeBetween(1, CONFIRMING_DAYS)
+    raised = {c: F.coalesce(F.col(c), F.lit(False)) for c in schemas.SNAPSHOT_FLAGS}
+    raised["any"] = F.greatest(*raised.values())
+    followed = history.withColumn("_day", day_number("run_date")).withColumns(
+        {f"_{c}": F.coalesce(F.max(flag).over(ahead), F.lit(False)) for c, flag in raised.items()}
+    )
+    scored = scoring.anomalies_by_rule(followed, thresholds, [f"_{c}" for c in flags])
+    rules = {
+        scoring.RULE_DAY_OVER_DAY: F.col("v11_anomaly"),
+        scoring.RULE_AVG3D: F.col("avg3d_anomaly"),
+        scoring.RULE_CURRENT: F.col("current_anomaly"),
+    }
+    counts = [
+        F.struct(
+            F.lit(rule).alias("rule_version"),
+            F.lit(flag).alias("flag"),
+            F.count_if(anomaly).alias("anomalies"),
+            F.count_if(anomaly & F.col(f"_{flag}")).alias("followed"),
+        )
+        for rule, anomaly in rules.items()
+        for flag in flags
+    ]
+    return scored.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts")).withColumn(
+        "precision", F.try_divide(F.col("followed").cast("double"), F.col("anomalies").cast("double"))
+    )
+
+
 # Named queries -------------------------------------------------------------------
 
 
@@ -182,3 +248,17 @@ def stale_alert_rows_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_config_check_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_config_issues(tables.alert_thresholds(spark, data_dir))
+
+
+def feed_snapshot_freshness_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of every feed as of the newest snapshot of all."""
+    snapshots = tables.quality_daily(spark, data_dir)
+    return snapshot_freshness(snapshots, defaults.latest_run_date(snapshots))
+
+
+def alert_notifications_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alert_notifications(tables.quality_alerts(spark, data_dir))
+
+
+def alert_precision_by_rule_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alert_precision(tables.quality_daily(spark, data_dir), tables.alert_thresholds(spark, data_dir))
