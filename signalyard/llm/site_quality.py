@@ -21,7 +21,7 @@ from signalyard.sources.storage import checkpoint_root
 from signalyard.sources.tables import table_path
 
 # The classifier is fitted to at most this many labelled documents.
-FITTED_DOCUMENTS = 4000
+FITTED_DOCUMENTS = 20_000
 # Words that stand out in rejected documents: the clearest ones, each in several
 # labelled documents and this many standard deviations above what is usual.
 MOST_MARKERS = 200
@@ -103,7 +103,9 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame) -> TextClassifier:
     other labelled ones.  Without both kinds, every document gets even odds."""
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     labels = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), good.alias("good"))
-    judged = docs.join(labels, F.col("doc_id") == F.col("_id")).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "good")
+    # Ids are chosen first, so that no other text leaves the task that reads it.
+    chosen = F.broadcast(labels.orderBy(F.xxhash64("_id"), "good").limit(FITTED_DOCUMENTS))
+    judged = docs.join(chosen, F.col("doc_id") == F.col("_id")).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "good")
     markers = marker_words(judged)
     sample = judged.select("doc_id", "good", text_features(F.col("text"), markers).alias("features"))
     rows = sample.orderBy(F.xxhash64("doc_id"), "features").limit(FITTED_DOCUMENTS).collect()
