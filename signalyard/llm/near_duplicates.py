@@ -3,8 +3,9 @@
 Two fingerprints that differ in ``2k`` or fewer bits meet when each of them
 emits all variants with up to ``k`` flipped bits.  One bit more (``2k + 1``)
 is met from one side: of that many bits, ``k + 1`` lie in the same half of the
-fingerprint, so each fingerprint also emits its variants with ``k + 1`` flipped
-bits of one half, and those meet the ``k``-variants of the other fingerprint.
+fingerprint, so variants of one fingerprint with ``k + 1`` flipped bits of one half
+meet the ``k``-variants of the other.  An odd number of differing bits means that
+one of the two has an odd number of set bits; only that one emits them.
 Whatever meets at a variant is therefore linked through one ``k``-variant's
 owner, and a variant can only be reached by a bounded number of different
 fingerprints, however many copies a text has.
@@ -72,7 +73,7 @@ def _flips(bits: range, most: int) -> list[int]:
 
 
 def _literals(masks: list[int]):
-    return F.explode(F.array(*[F.lit(m).cast("long") for m in masks]))
+    return F.array(*[F.lit(m).cast("long") for m in masks])
 
 
 def _with_possible_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -80,7 +81,7 @@ def _with_possible_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
     kept_bytes = [
         _signed(sum(0xFF << (8 * b) for b in chosen)) for chosen in combinations(range(8), 8 - max_bits)
     ]
-    keyed = prints.select("simhash", _literals(kept_bytes).alias("mask")).select(
+    keyed = prints.select("simhash", F.explode(_literals(kept_bytes)).alias("mask")).select(
         "simhash", "mask", F.col("simhash").bitwiseAND(F.col("mask")).alias("part")
     )
     shared = (
@@ -104,7 +105,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if max_bits % 2:
         for half in (range(32), range(32, 64)):
             far += [_signed(sum(1 << b for b in chosen)) for chosen in combinations(half, reach + 1)]
-    variants = _with_possible_neighbours(prints, max_bits).select("simhash", _literals(near + far).alias("flip"))
+    is_odd = F.expr("bit_count(simhash) % 2 = 1")
+    flips = F.when(is_odd, _literals(near + far)).otherwise(_literals(near))
+    variants = _with_possible_neighbours(prints, max_bits).select("simhash", F.explode(flips).alias("flip"))
     by_variant = F.expr("simhash ^ flip")
     owner = F.min(F.when(F.expr(f"bit_count(flip) <= {reach}"), F.col("simhash")))
     # At most 1 + 64 + 2 * C(32, 2) fingerprints reach one variant with three bits.
