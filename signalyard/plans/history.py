@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalyard import schemas
 from signalyard.functions import date_literal
 from signalyard.operators import scoring
+from signalyard.operators.profiling import value_reached_by
 from signalyard.operators.series import day_number, runs_of_consecutive_dates
 from signalyard.plans import alerting, defaults
 from signalyard.sources import tables
@@ -172,6 +173,28 @@ def alert_notifications(alerts: DataFrame) -> DataFrame:
     return by_date.withColumn("open_metrics", opened.cast("bigint"))
 
 
+def suggested_thresholds(history: DataFrame, percent: int = 1) -> DataFrame:
+    """Per metric, the limits on the change from the three-day mean that flag at most
+    ``percent`` per cent of all past snapshots: absolute ones from this value on,
+    relative ones above it.  The running total has no such limits.
+
+    ``snapshots`` counts the rows with a value and a mean; a mean of 0 has no rate.
+    """
+    compared = metric_baselines(history).where(
+        (F.col("metric_name") != scoring.CUMULATIVE_METRIC) & F.col("metric_value").isNotNull() & F.col("avg_3d").isNotNull()
+    )
+    deviation = F.abs(F.col("metric_value") - F.col("avg_3d"))
+    changes = compared.select(
+        "metric_name", F.floor(deviation).alias("whole"), F.try_divide(deviation, F.abs("avg_3d")).alias("threshold_rate")
+    )
+    counted = changes.groupBy("metric_name").agg(F.count(F.lit(1)).alias("snapshots"))
+    return (
+        counted.join(value_reached_by(changes, "metric_name", "whole", percent), "metric_name")
+        .join(value_reached_by(changes, "metric_name", "threshold_rate", percent), "metric_name", "left")
+        .select("metric_name", "snapshots", (F.col("whole") + 1).cast("bigint").alias("threshold_abs"), "threshold_rate")
+    )
+
+
 # Days after an anomaly in which a health flag confirms it.
 CONFIRMING_DAYS = 3
 
@@ -262,3 +285,8 @@ def alert_notifications_from_dir(spark: SparkSession, data_dir: str) -> DataFram
 
 def alert_precision_by_rule_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_precision(tables.quality_daily(spark, data_dir), tables.alert_thresholds(spark, data_dir))
+
+
+def suggest_alert_thresholds_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limits that would have flagged one snapshot in a hundred."""
+    return suggested_thresholds(tables.quality_daily(spark, data_dir))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from signalyard import schemas
 from signalyard.operators import scoring
+from signalyard.operators.profiling import value_reached_by
 from signalyard.plans import alerting, history
 from signalyard.sources.storage import TableStore
 from tests.test_fixtures import NOW, _defaults, _history
@@ -85,3 +87,28 @@ def test_any_rule_can_be_stored_for_past_dates(spark, scratch_dir):
     assert len(rows) == 32 and {r.run_date for r in rows if r.rule_version == scoring.RULE_DAY_OVER_DAY} == {_june(3)}
     means = {(r.run_date, r.metric_name): r.avg_3d for r in first}
     assert all(r.avg_3d == means[r.run_date, r.metric_name] for r in rows)
+
+
+def test_value_reached_by_a_share_equals_counting(spark):
+    rng = random.Random(5)
+    values = {
+        "ties": [1.0] * 300 + [7.0] * 3 + [9.0], "spread": [rng.expovariate(0.01) for _ in range(500)],
+        "small": [rng.random() / 1000 for _ in range(99)], "one": [0.0], "exact": [5.0] + [2.0] * 99,
+    }
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in [*vs, None]], "name string, value double")
+    for percent in (1, 30):
+        expected = {k: max(v for v in vs if 100 * sum(x >= v for x in vs) > percent * len(vs)) for k, vs in values.items()}
+        assert dict(map(tuple, value_reached_by(rows, "name", "value", percent).collect())) == expected
+
+
+def test_suggested_limits_flag_few_past_snapshots(spark):
+    def snapshots(day):
+        # Flat at 100 but for one jump to 160; ids are 0 throughout, so they have no rate.
+        return ("f", dt.date(2024, 1, 1) + dt.timedelta(day), 160 if day == 250 else 100, 0)
+
+    rows = spark.createDataFrame([snapshots(d) for d in range(404)], "feed_name string, run_date date, raw_row_count long, customer_id_empty_count long")
+    rows = rows.select("*", *[F.lit(None).cast("long").alias(m) for m in schemas.SCORED_METRICS if m not in rows.columns])
+    got = {r.metric_name: tuple(r)[1:] for r in history.suggested_thresholds(rows).collect()}
+    # 403 rows have a mean: four may be flagged, and four differ (the jump and the three days after it).
+    assert got == {"raw_row_count": (403, 1, 0.0), "customer_id_empty_count": (403, 1, None)}
+    assert history.suggested_thresholds(rows.limit(0)).count() == 0
