@@ -98,7 +98,7 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").alias("id"), "_text_hash", F.posexplode(split).alias("line", "content")
     )
-    content = F.trim(F.regexp_replace("content", r"\s+$", ""))
+    content = F.trim(F.rtrim("content", F.lit(" \t\n\x0b\f\r")))
     lines = (
         numbered.select("id", "_text_hash", "line", content.alias("content"))
         .where("content <> ''")
