@@ -9,6 +9,11 @@ The comparison is a patience diff: lines that occur once on their side and carry
 some words are anchors, and the longest run of anchors in the same order on both
 sides is the alignment.  Stretches of shared lines between aligned anchors are
 common blocks; those with enough words are cut from the later document.
+
+A passage may also repeat lines, or stand in an earlier document that is not the
+first holder of its lines.  Its lines then do not follow each other in their first
+holder.  Such passages are found by the hashes of their shortest parts with enough
+words, each looked up among all documents.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +56,20 @@ def longest_rising(values: Sequence[int]) -> list[int]:
     return found[::-1]
 
 
+def _lines_in_a_row(shared: Iterable[tuple[int, int, int, int]], min_words: int) -> list[int]:
+    """Lines of the passages that stand line by line in one first holder."""
+    found, run, total, expected = [], [], 0, None
+    for line, holder, place, count in [*shared, (-1, 0, -1, 0)]:
+        if (line, holder, place) != expected:
+            if total >= min_words:
+                found += run
+            run, total = [], 0
+        run.append(line)
+        total += count
+        expected = line + 1, holder, place + 1
+    return found
+
+
 def common_blocks(
     lines: Iterable[int], holders: Iterable[int], places: Iterable[int], words: Iterable[int], min_words: int
 ) -> list[list[int]]:
@@ -67,6 +87,7 @@ def common_blocks(
     aligned = {
         anchors[i][0] for anchors in by_holder.values() for i in longest_rising([place for _, place in anchors])
     }
+    aligned.update(_lines_in_a_row(shared, min_words))
     blocks: list[list[int]] = []
     last, waiting = None, 0  # words of shared lines since the last anchor
     for line, _, _, count in shared:
@@ -84,6 +105,50 @@ def common_blocks(
     return [block for block in blocks if block[2] >= min_words]
 
 
+def scattered_parts(
+    lines: Sequence[int], holders: Sequence[int], places: Sequence[int], words: Sequence[int], min_words: int
+) -> list[list[int]]:
+    """``[first line, last line, words before, words up to its end, hash]`` of the
+    shortest parts with ``min_words`` words, from each line on and back from each,
+    whose lines do not follow each other in one first holder.
+
+    The lines are those that several documents have.  Every passage of at least
+    ``min_words`` words is the union of its shortest parts, and a part has the same
+    hash in every document.
+    """
+    line, holder, place = (np.asarray(x, dtype="int64") for x in (lines, holders, places))
+    apart = np.diff(line) != 1
+    seam = apart | (np.diff(holder) != 0) | (np.diff(place) != 1)
+    if not (seam & ~apart).any():
+        return []
+    gaps, seams = (np.concatenate([[0], np.cumsum(x)]) for x in (apart, seam))
+    before = np.concatenate([[0], np.cumsum(words)])
+    here = np.arange(len(line))
+    ends = np.searchsorted(before, before[:-1] + min_words) - 1
+    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    first, last = np.concatenate([here, starts]), np.concatenate([ends, here])
+    whole = (first >= 0) & (last < len(line))
+    first, last = first[whole], last[whole]
+    kept = (gaps[first] == gaps[last]) & (seams[first] < seams[last])
+    key = list(zip(holder.tolist(), place.tolist()))
+    return [
+        [int(line[i]), int(line[j]), int(before[i]), int(before[j + 1]), hash(tuple(key[i : j + 1]))]  # numbers hash alike everywhere
+        for i, j in sorted(set(zip(first[kept].tolist(), last[kept].tolist())))
+    ]
+
+
+def merged_blocks(parts: Iterable[Sequence[int]]) -> list[list[int]]:
+    """``[first line, last line, words]`` of the union of ``[first line, last line,
+    words before, words up to its end]``."""
+    merged: list[list[int]] = []
+    for first, last, before, end in sorted(map(list, parts)):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1], merged[-1][3] = max(last, merged[-1][1]), max(end, merged[-1][3])
+        else:
+            merged.append([first, last, before, end])
+    return [[first, last, end - before] for first, last, before, end in merged]
+
+
 def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` with blocks of at least ``min_words`` words cut from ``text`` that a
     document with a smaller ``doc_id`` has, and ``cut_words``, how many went.
@@ -117,21 +182,43 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
     entry = F.struct("line", F.xxhash64("first.id").alias("holder"), F.col("first.line").alias("place"), "words")
     shared = (
         lines.join(first, "hash")
-        .where("first.id < id")
         .groupBy("id", "_text_hash")
         .agg(F.array_sort(F.collect_set(entry)).alias("shared"))  # no more than the document's own lines
     )
 
-    @F.pandas_udf("array<array<int>>")
-    def blocks(line: pd.Series, holder: pd.Series, place: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series(
-            [common_blocks(*(x.tolist() for x in row), min_words) for row in zip(line, holder, place, words)], dtype=object
-        )
-
+    @F.pandas_udf("blocks array<array<long>>, parts array<array<long>>")
+    def compared(own: pd.Series, line: pd.Series, holder: pd.Series, place: pd.Series, words: pd.Series) -> pd.DataFrame:
+        found = []
+        for me, *row in zip(own, line, holder, place, words):
+            earlier = row[1] != me
+            before = dict(zip(row[0].tolist(), (np.cumsum(row[3]) - row[3]).tolist()))
+            blocks = common_blocks(*(x[earlier].tolist() for x in row), min_words) if earlier.any() else []
+            found.append(([[i, j, before[i], before[i] + n] for i, j, n in blocks], scattered_parts(*row, min_words)))
+        return pd.DataFrame(found, columns=["blocks", "parts"])
+
+    @F.pandas_udf("array<array<long>>")
+    def merged(blocks: pd.Series) -> pd.Series:
+        return pd.Series([merged_blocks(x) for x in blocks], dtype=object)
+
+    found = (
+        shared.select("id", "_text_hash", compared(F.xxhash64("id"), "shared.line", "shared.holder", "shared.place", "shared.words").alias("_"))
+        .select("id", "_text_hash", "_.*")
+        .where("size(blocks) > 0 OR size(parts) > 0")
+        .checkpoint()
+    )
+    parts = found.select("id", "_text_hash", F.explode("parts").alias("part")).withColumn("hash", F.col("part")[4])
+    holders = parts.groupBy("hash").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last")
+    repeated = (
+        parts.join(holders, "hash")
+        .where("_first < id")
+        .groupBy("id", "_text_hash")
+        .agg(F.collect_set(F.slice("part", 1, 4)).alias("repeated"))
+    )
     cuts = (
-        shared.select("id", "_text_hash", blocks("shared.line", "shared.holder", "shared.place", "shared.words").alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .select(F.col("id").alias("_id"), F.col("_text_hash").alias("_of_text"), "_cuts")
+        found.join(repeated, ["id", "_text_hash"], "left")
+        .select("id", "_text_hash", F.concat("blocks", F.coalesce("repeated", F.array())).alias("blocks"))
+        .where("size(blocks) > 0")
+        .select(F.col("id").alias("_id"), F.col("_text_hash").alias("_of_text"), merged("blocks").cast("array<array<int>>").alias("_cuts"))
         .checkpoint()
     )
     left = F.filter(split, lambda _, i: ~F.exists("_cuts", lambda cut: i.between(cut[0], cut[1])))

@@ -6,7 +6,7 @@ import hashlib
 import random
 
 from signalyard.llm import archives
-from signalyard.llm.line_dedup import common_blocks, cut_repeated_blocks, longest_rising
+from signalyard.llm.line_dedup import common_blocks, cut_repeated_blocks, longest_rising, scattered_parts
 from signalyard.llm.quotations import reply_conversations
 
 
@@ -41,6 +41,38 @@ def test_the_later_document_loses_the_passage(spark):
     assert cut_repeated_blocks(docs.limit(0)).count() == 0
 
 
+def test_copies_that_repeat_their_lines_are_cut(spark):
+    twice = "\n".join(2 * [f"Line number {i} of a text that is there twice." for i in range(3)])
+    once = " ".join(f"Sentence number {i} has these words." for i in range(5))
+    refrain = "\n".join(f"Verse {i} has its own words here.\nAnd this refrain comes again and again." for i in range(4))
+    rows = [(1, twice), (2, twice), (3, once), (4, f"{once}\nOwn words.\n{once}"), (5, refrain), (6, f"Own start.\n{refrain}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text.strip(), r.cut_words) for r in cut_repeated_blocks(docs).collect()}
+    assert found == {1: (twice, 0), 2: ("", 60), 3: (once, 0), 4: ("Own words.", 60), 5: (refrain, 0), 6: ("Own start.", 56)}
+
+
+def test_every_long_passage_of_an_earlier_document_goes():
+    rng = random.Random(2)
+    for _ in range(300):
+        texts = [[rng.randrange(5) for _ in range(rng.randrange(1, 12))] for _ in range(3)]
+        words, first = [1, 2, 5, 7, 12], {}
+        for d, text in enumerate(texts):
+            for place, content in enumerate(text):
+                first.setdefault(content, (d, place))
+        rows = [[range(len(t)), *zip(*(first[c] for c in t)), [words[c] for c in t]] for t in texts]
+        parts = [scattered_parts(*row, 10) for row in rows]
+        for d, text in enumerate(texts):
+            earlier = [x for x in zip(*rows[d]) if x[1] != d]
+            blocks = common_blocks(*zip(*earlier), 10) if earlier else []
+            known = {part[4] for e in range(d) for part in parts[e]}
+            cut = {i for a, b, *_ in [*blocks, *(p for p in parts[d] if p[4] in known)] for i in range(a, b + 1)}
+            for i in range(len(text)):
+                for j in range(i + 1, len(text) + 1):
+                    passage = text[i:j]
+                    if sum(words[c] for c in passage) >= 10 and any(t[k : k + j - i] == passage for t in texts[:d] for k in range(len(t))):
+                        assert cut.issuperset(range(i, j))
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up messages.
     rows = [
