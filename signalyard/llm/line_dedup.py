@@ -8,7 +8,8 @@ that very many documents share costs one comparison each.
 The comparison is a patience diff: lines that occur once on their side and carry
 some words are anchors, and the longest run of anchors in the same order on both
 sides is the alignment.  Stretches of shared lines between aligned anchors are
-common blocks; those with enough words are cut from the later document.
+common blocks; those with enough words are cut from the later document.  The rest
+is aligned again until no such block is left, as passages may change places.
 
 A passage may also repeat lines, or stand in an earlier document that is not the
 first holder of its lines.  Its lines then do not follow each other in their first
@@ -70,24 +71,17 @@ def _lines_in_a_row(shared: Iterable[tuple[int, int, int, int]], min_words: int)
     return found
 
 
-def common_blocks(
-    lines: Iterable[int], holders: Iterable[int], places: Iterable[int], words: Iterable[int], min_words: int
-) -> list[list[int]]:
-    """``[first line, last line, words]`` of the blocks to cut from one document.
-
-    For each of its lines that an earlier document has, in order: its number, the
-    first document that has it, the line's number there, and its words.
-    """
-    shared = list(zip(lines, holders, places, words))
-    times = Counter((holder, place) for _, holder, place, _ in shared)
-    by_holder: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for line, holder, place, count in shared:
-        if count >= MIN_ANCHOR_WORDS and times[holder, place] == 1:
-            by_holder[holder].append((line, place))
-    aligned = {
-        anchors[i][0] for anchors in by_holder.values() for i in longest_rising([place for _, place in anchors])
-    }
-    aligned.update(_lines_in_a_row(shared, min_words))
+def _aligned_blocks(shared: Sequence[tuple[int, int, int, int]], min_words: int) -> list[list[int]]:
+    """The blocks of one alignment with each first holder."""
+    aligned = set(_lines_in_a_row(shared, min_words))
+    if len(aligned) < len(shared):
+        times = Counter((holder, place) for _, holder, place, _ in shared)
+        by_holder: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for line, holder, place, count in shared:
+            if count >= MIN_ANCHOR_WORDS and times[holder, place] == 1:
+                by_holder[holder].append((line, place))
+        for anchors in by_holder.values():
+            aligned.update(anchors[i][0] for i in longest_rising([place for _, place in anchors]))
     blocks: list[list[int]] = []
     last, waiting = None, 0  # words of shared lines since the last anchor
     for line, _, _, count in shared:
@@ -105,6 +99,23 @@ def common_blocks(
     return [block for block in blocks if block[2] >= min_words]
 
 
+def common_blocks(
+    lines: Iterable[int], holders: Iterable[int], places: Iterable[int], words: Iterable[int], min_words: int
+) -> list[list[int]]:
+    """``[first line, last line, words]`` of the blocks to cut from one document.
+
+    For each of its lines that an earlier document has, in order: its number, the
+    first document that has it, the line's number there, and its words.
+    """
+    shared = list(zip(lines, holders, places, words))
+    found: list[list[int]] = []
+    while blocks := _aligned_blocks(shared, min_words):
+        found += blocks
+        cut = {line for first, last, _ in blocks for line in range(first, last + 1)}
+        shared = [entry for entry in shared if entry[0] not in cut]
+    return sorted(found)
+
+
 def scattered_parts(
     lines: Sequence[int], holders: Sequence[int], places: Sequence[int], words: Sequence[int], min_words: int
 ) -> list[list[int]]:
@@ -191,8 +202,8 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
         found = []
         for me, *row in zip(own, line, holder, place, words):
             earlier = row[1] != me
-            before = dict(zip(row[0].tolist(), (np.cumsum(row[3]) - row[3]).tolist()))
             blocks = common_blocks(*(x[earlier].tolist() for x in row), min_words) if earlier.any() else []
+            before = dict(zip(row[0].tolist(), (np.cumsum(row[3]) - row[3]).tolist())) if blocks else {}
             found.append(([[i, j, before[i], before[i] + n] for i, j, n in blocks], scattered_parts(*row, min_words)))
         return pd.DataFrame(found, columns=["blocks", "parts"])
 
@@ -207,7 +218,7 @@ def cut_repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
         .checkpoint()
     )
     parts = found.select("id", "_text_hash", F.explode("parts").alias("part")).withColumn("hash", F.col("part")[4])
-    holders = parts.groupBy("hash").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last")
+    holders = parts.groupBy("hash").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last").checkpoint()
     repeated = (
         parts.join(holders, "hash")
         .where("_first < id")

@@ -26,6 +26,13 @@ def test_lines_out_of_order_are_no_block():
     assert common_blocks([0, 1, 2], [7, 7, 7], [6, 5, 4], [9, 9, 9], 20) == []
 
 
+def test_passages_that_changed_places_are_blocks():
+    # Each lacks every other line of the first holder.
+    places = [20, 22, 24, 26, 0, 2, 4]
+    lines = [0, 1, 2, 3, 5, 6, 7]
+    assert common_blocks(lines, 7 * [7], places, 7 * [9], 20) == [[0, 3, 36], [5, 7, 27]]
+
+
 def test_the_later_document_loses_the_passage(spark):
     passage = " ".join(f"Sentence number {i} has these words." for i in range(8))
     rows = [
