@@ -1,15 +1,16 @@
 """Conversations rebuilt from messages that quote each other.
 
-Quoted lines start with one ``>`` per level.  Each is matched, without its marks
-and with white space and case evened out, to the first message of the same
-mailbox that wrote that line itself.  A message answers the one that wrote most
-of what it quotes at the shallowest level.  Following the answers gives each
-message its conversation and its place there; quotes are dropped.
+Quoted lines start with one ``>`` per level.  Each line, and all lines of a level
+together, are matched, without their marks and with white space and case evened
+out, to the first and the latest earlier message of the same mailbox that wrote
+them itself.  Of these, a message answers the one that wrote most of what it quotes
+at the shallowest level, and the latest of several.  Following the answers gives
+each message its conversation and its place there; quotes are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm.prefix_sums import with_running_sum
@@ -32,30 +33,64 @@ def without_quotes(text: Column) -> Column:
 
 
 def _lines(messages: DataFrame) -> DataFrame:
-    line = F.col("line")
-    content = F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " ")))
+    """The lines of each message and, as ``whole``, all lines of each level together."""
+
+    def parsed(line: Column) -> Column:
+        content = F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " ")))
+        return F.struct(quote_level(line).alias("level"), content.alias("content"))
+
+    def together(level: Column) -> Column:
+        contents = F.filter("lines", lambda line: line["level"] == level)["content"]
+        return F.struct(level.alias("level"), F.xxhash64(contents).alias("hash"), F.lit(0).alias("chars"), F.lit(True).alias("whole"))
+
+    def alone(line: Column) -> Column:
+        content = line["content"]
+        return F.struct(line["level"].alias("level"), F.xxhash64(content).alias("hash"), F.length(content).alias("chars"), F.lit(False).alias("whole"))
+
     return (
         messages.where("mailbox IS NOT NULL AND text IS NOT NULL")
-        .select("mailbox", "message", F.explode(F.split("text", "\r?\n")).alias("line"))
-        .select("mailbox", "message", quote_level(line).alias("level"), content.alias("content"))
-        .where("content <> ''")
-        .select("mailbox", "message", "level", F.xxhash64("content").alias("hash"), F.length("content").alias("chars"))
+        .select("mailbox", "message", F.transform(F.split("text", "\r?\n"), parsed).alias("lines"))
+        .select("mailbox", "message", F.filter("lines", lambda line: line["content"] != "").alias("lines"))
+        .select("mailbox", "message", F.inline(F.concat(F.transform("lines", alone), F.transform(F.array_distinct("lines.level"), together))))
+    )
+
+
+def _earlier_writers(lines: DataFrame) -> DataFrame:
+    """``writer``: the first and the latest earlier message that wrote a quoted line."""
+    key = ["mailbox", "hash", "part"]
+    part = F.floor(F.coalesce("message.turn", F.lit(-1)) / NUMBERED_TURNS)
+    rows = lines.withColumns({"part": part, "own": F.when(F.col("level") == 0, F.col("message"))}).repartition(*key)
+    # A message's quotes come before its own lines, so it never answers itself.
+    inside = Window.partitionBy(*key).orderBy("message", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("mailbox", "hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*key).agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    known = parts.select(*key, F.min("first").over(before).alias("_first"), F.max("last").over(before).alias("_last"))
+    return (
+        rows.withColumns({"first": F.min("own").over(inside), "last": F.max("own").over(inside)})
+        .where("level > 0")
+        .join(known.where("_last IS NOT NULL").checkpoint(), key, "left")
+        .select("mailbox", "message", "level", F.explode(F.array(F.coalesce("_first", "first"), F.coalesce("last", "_last"))).alias("writer"), "whole")
+        .where("writer IS NOT NULL")
+        .groupBy("mailbox", "message", "level", "writer")
+        .agg(F.max("whole").alias("whole"))
     )
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
     """``mailbox``, ``message`` and ``parent`` of the messages that quote an earlier one."""
-    lines = _lines(messages)
-    writers = lines.where("level = 0").groupBy("mailbox", "hash").agg(F.min("message").alias("writer")).checkpoint()
-    quoted = (
-        lines.where("level > 0")
-        .join(writers, ["mailbox", "hash"])
-        .where("writer < message")
-        .groupBy("mailbox", "message", "level", "writer")
+    lines = _lines(messages).checkpoint()
+    single = lines.where("NOT whole")
+    written = single.where("level = 0").select("mailbox", F.col("message").alias("writer"), "hash").distinct()
+    quoted = single.where("level > 0").select("mailbox", "message", "level", "hash", "chars")
+    shared = (
+        _earlier_writers(lines)
+        .join(written, ["mailbox", "writer"])
+        .join(quoted, ["mailbox", "message", "level", "hash"])
+        .groupBy("mailbox", "message", "level", "writer", "whole")
         .agg(F.sum("chars").alias("chars"))
     )
-    best = F.max_by("writer", F.struct(-F.col("level"), "chars", "writer"))
-    return quoted.groupBy("mailbox", "message").agg(best.alias("parent"))
+    best = F.max_by("writer", F.struct(-F.col("level"), "chars", "whole", "writer"))
+    return shared.groupBy("mailbox", "message").agg(best.alias("parent"))
 
 
 def reply_conversations(messages: DataFrame) -> DataFrame:

@@ -97,6 +97,18 @@ def test_replies_follow_what_they_quote(spark):
     assert sorted(r.position for r in found if (r.conv_id, r.first_turn) == (1, 0)) == [0, 1, 2, 3, 4]
 
 
+def test_recurring_lines_answer_the_latest_writer(spark):
+    # Made-up messages.
+    rows = [
+        (1, 1, "ann", "OK"), (1, 2, "ben", "Yes\nBest regards, Ben"), (1, 5, "eve", "Yes\nBest wishes, Eve"), (1, 6, "ben", "No\nBest regards, Ben"),
+        (1, 9, "dan", "OK"), (1, 10, "ann", "> OK\nOK"), (1, 11, "eve", "> Yes\n> Best regards, Ben\nGood"),
+        (1, 25_000, "eve", "> OK\nFine"), (1, 25_001, "ben", "OK"), (1, 25_002, "ann", "> OK\nLate"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parents = {r.turn: r.parent_turn for r in reply_conversations(messages).collect() if r.parent_turn is not None}
+    assert parents == {10: 9, 11: 2, 25_000: 10, 25_002: 25_001}
+
+
 def test_long_reply_chain_and_no_messages(spark):
     rows = [(1, t, "u", f"> line {t - 1}\nline {t}") for t in range(40)]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
