@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     payload = F.when(revisit, F.array(F.lit(b""))).otherwise(_chunks(F.col("html"), chunk_bytes))
     records = (
         pages.join(revisits, ["page_id", "digest"], "left")
-        .withColumn("payload", payload)
+        .withColumns({"payload": payload, "copy": F.monotonically_increasing_id()})
         .select("*", F.size("payload").alias("chunks"), F.posexplode("payload").alias("chunk", "data"))
     )
     first = F.col("chunk") == 0
@@ -107,6 +107,8 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _field("WARC-Segment-Number", F.when(F.col("chunks") > 1, F.col("chunk") + 1)),
         _field("WARC-Segment-Origin-ID", F.when(~first, own_id)),
+        # Tells the segments of repeated rows apart.
+        _field("Segment-Copy", F.when(F.col("chunks") > 1, F.col("copy"))),
         _field("WARC-Profile", F.when(revisit, _IDENTICAL)),
         _field("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to"), F.col("digest")))),
         _field("Page-ID", F.col("page_id")),
@@ -122,8 +124,8 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The archives in ``path`` as ``record_id``, ``chunk`` (from 0, NULL for the only
-    chunk of a record) and ``data``, with
-    ``record_type``, ``page_id``, ``refers_to``, ``digest`` and ``declared_bytes`` of
+    chunk of a record), ``copy`` (tells records of several chunks with the same id
+    apart) and ``data``, with ``record_type``, ``page_id``, ``refers_to``, ``digest`` and ``declared_bytes`` of
     the payload as the record states them."""
     raw = spark.read.option("lineSep", _VERSION).text(path).where("value <> ''")
     header = F.substring_index("value", "\r\n\r\n", 1)
@@ -133,6 +135,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
     parsed = raw.select("value", header.alias("header")).select(
         F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record_id"),
+        field("Segment-Copy").cast("long").alias("copy"),
         (field("WARC-Segment-Number").cast("int") - 1).alias("chunk"),
         field("WARC-Type").alias("record_type"),
         field("Page-ID").cast("long").alias("page_id"),
@@ -145,7 +148,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     http = F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1)
     first = F.coalesce("chunk", F.lit(0)) == 0
     return parsed.select(
-        "record_id", "chunk", "record_type", "page_id", "refers_to", "digest",
+        "record_id", "copy", "chunk", "record_type", "page_id", "refers_to", "digest",
         F.when(first, F.regexp_extract(http, r"(?im)^Content-Length: *(\d+)", 1).cast("long")).alias("declared_bytes"),
         F.when(first, F.substring(F.col("block"), F.octet_length(http) + 5, F.octet_length("block"))).otherwise(F.col("block")).alias("data"),
     )
@@ -154,9 +157,12 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 def payload_records(chunks: DataFrame) -> DataFrame:
     """One row ``RECORDS`` per record of a chunk table.  Sizes and digests are taken
     from the chunks themselves, one at a time; a revisit has those that it states.
-    Chunks that occur twice count once.  Only records of several chunks are shuffled.
+    Chunks that occur twice in a record count once; records of a single chunk are never
+    merged.  Only records of several chunks are shuffled.
     """
 
+    alone = -1  # number of a record's only chunk
+
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = sha = None
         size = 0
@@ -171,10 +177,10 @@ def payload_records(chunks: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             for row in batch.itertuples(index=False):
-                if current is None or row.record_id != current.record_id:
+                if current is None or row.chunk == alone or (row.record_id, row.copy) != (current.record_id, current.copy):
                     if current is not None:
                         done.append(ended())
-                    current, sha, size, last = row._replace(data=None), hashlib.sha1(), 0, -1
+                    current, sha, size, last = row._replace(data=None), hashlib.sha1(), 0, None
                 if row.chunk != last:
                     sha.update(row.data)
                     size, last = size + len(row.data), row.chunk
@@ -182,9 +188,9 @@ def payload_records(chunks: DataFrame) -> DataFrame:
         if current is not None:
             yield _records([ended()])
 
-    chunks = chunks.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
-    several = chunks.where("chunk IS NOT NULL").repartition("record_id").sortWithinPartitions("record_id", "chunk")
-    single = chunks.where("chunk IS NULL").withColumn("chunk", F.lit(0))
+    chunks = chunks.withColumns({c: F.col(c).cast("string") for c in ("copy", "page_id", "refers_to")})
+    several = chunks.where("chunk IS NOT NULL").repartition("record_id", "copy").sortWithinPartitions("record_id", "copy", "chunk")
+    single = chunks.where("chunk IS NULL").withColumn("chunk", F.lit(alone))
     return single.unionByName(several).mapInPandas(digests, RECORDS)
 
 

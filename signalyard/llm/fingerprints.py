@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as units: its words, long ones cut into pieces.  A run of
+A text is read as units: its words, characters of scripts that write without
+spaces, and pieces of long words, which end after certain letters.  A run of
 ``RUN_UNITS`` units is an anchor when the smallest hash among its inner pairs
 of units is the first or the last pair.  Whether a run is chosen depends on the
 run alone, so unchanged passages have the same anchors wherever they stand and
@@ -23,8 +24,17 @@ from signalyard.sources.tables import table_path
 
 RUN_UNITS = 5
 KEPT_ANCHORS = 64
-# A unit is a run of this many characters at most, without white space.
+# A unit has this many characters at most.
 UNIT_CHARS = 12
+# Scripts without spaces between words, and letters after which a long word is cut.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_CUTS = "08HPXhpx"
+UNIT_PATTERN = (
+    rf"(?<!\S)[^\s{_UNSPACED}]{{1,{UNIT_CHARS}}}(?!\S)"
+    rf"|[{_UNSPACED}]"
+    rf"|[^\s{_UNSPACED}{_CUTS}]{{0,{UNIT_CHARS - 1}}}[{_CUTS}]"
+    rf"|[^\s{_UNSPACED}{_CUTS}]{{1,{UNIT_CHARS}}}"
+)
 _HEX = 8
 # Documents that one task orders together, and the most such blocks; the first
 # documents of all blocks form a small table.
@@ -59,7 +69,7 @@ def _anchors(hashes: Column) -> Column:
 def syncmer_fingerprint(text: Column) -> Column:
     """Up to ``KEPT_ANCHORS`` anchors of the whole text, eight hexadecimal digits
     each; an empty string for a NULL text or one without words."""
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{UNIT_CHARS}}}"), F.lit(0))
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT_PATTERN), F.lit(0))
     hashes = F.transform(units, lambda unit: F.hash(unit))
     kept = F.slice(F.array_sort(F.array_distinct(_let(hashes, _anchors))), 1, KEPT_ANCHORS)
     return F.array_join(F.transform(kept, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), _HEX, "0")), "")
@@ -91,14 +101,21 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the document that follows by ``doc_id``;
     the first one follows the last.
 
-    Documents are ordered in blocks of consecutive ids.  Each block also gets
-    the first document of the block after it, so no task sees more than a block.
+    A NULL ``doc_id`` comes before all others.  Rows that share an id follow each other
+    in any order.  Documents are ordered in blocks of consecutive ids that hold about
+    as many documents each, however the ids are spread.  Each block also gets the first
+    document of the block after it, so no task sees more than a block.
     """
-    bounds = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high, count = bounds[0] or 0, bounds[1] or 0, bounds[2]
-    blocks = max(1, min(MOST_BLOCKS, count // BLOCK_DOCS))
-    width = (high - low) // blocks + 1
-    block = F.floor((F.coalesce("doc_id", F.lit(low)) - low) / width)
+    blocks = max(1, min(MOST_BLOCKS, docs.count() // BLOCK_DOCS))
+    # One row with the smallest id of each of Spark's ranges.
+    ranges = docs.select("doc_id").repartitionByRange(blocks, "doc_id").withColumn("_range", F.spark_partition_id())
+    starts = ranges.groupBy("_range").agg(F.min("doc_id").alias("_first")).agg(F.array_sort(F.collect_list("_first")).alias("starts"))
+    docs = docs.withColumn("_starts", starts.checkpoint().scalar())
+    steps = F.lit([1 << k for k in reversed(range(blocks.bit_length()))])
+    # Binary search for the last start that is not above the id.
+    block = F.reduce(
+        steps, F.lit(0), lambda at, step: F.when(F.get("_starts", at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
+    )
     # At most MOST_BLOCKS rows.
     firsts = docs.groupBy(block.alias("_own")).agg(F.min("doc_id").alias("_first"))
     in_order = Window.orderBy("_own")
@@ -109,6 +126,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     lent = F.struct(F.col("_before").alias("at"), F.lit(True).alias("lent"))
     spread = (
         docs.withColumn("_own", block)
+        .drop("_starts")
         .join(F.broadcast(firsts), F.col("doc_id") == F.col("_first"), "left")
         .withColumn("_block", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, lent))))
     )

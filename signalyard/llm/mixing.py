@@ -90,7 +90,8 @@ def mix_sources(
     liking = F.lit(1.0) if preference is None else F.greatest(F.coalesce(preference.cast("double"), F.lit(1.0)), F.lit(0.0))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     measured = docs.withColumns({"_liking": liking, "_chance": chance, "size": word_count()})
-    narrow = measured.select("source", "size", "_liking", "_chance").where("size > 0").checkpoint()
+    # Sources without words stay, since weights are dealt by the order of all sources.
+    narrow = measured.select("source", "size", "_liking", "_chance").checkpoint()
 
     sizes = narrow.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("_liking")).alias("_liked")
@@ -120,7 +121,7 @@ def mix_sources(
     limits = open_rows.groupBy("_number").agg(
         (F.first("target") - F.sum(F.col("size") * F.col("_certain"))).alias("_gap")
     ).withColumn("_limits", F.expr("cast(array() as array<struct<rank: double, size: double>>)"))
-    candidates = open_rows.where("_rank IS NOT NULL").select(
+    candidates = open_rows.where("_rank IS NOT NULL AND size > 0").select(
         "_number", "size", "_rank", F.floor(F.col("_rank") * RANK_PARTS).alias("_part")
     )
     for _ in range(PASSES):

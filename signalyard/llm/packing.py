@@ -23,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from signalyard.sources.storage import checkpoint_root
 from signalyard.sources.tables import table_path
@@ -47,9 +48,19 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     )
 
 
-def token_ids(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
+@lru_cache(1)
+def load_tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary from the ``.json`` file beside the rank file."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
+def token_ids(text: str | None, ranks_file: str) -> np.ndarray:
     """The whole text's ids and the end-of-document id, as little-endian uint32."""
-    return np.append(encoding.encode_to_numpy(text or ""), END_OF_DOCUMENT).astype("<u4")
+    try:
+        ids = load_encoding(ranks_file).encode_to_numpy(text or "")
+    except ValueError:  # its splitter gives up on about a million blanks in a row
+        ids = load_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_OF_DOCUMENT).astype("<u4")
 
 
 def piece_bounds(tokens: int, most: int) -> list[tuple[int, int]]:
@@ -66,11 +77,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, most: int = SEQUENCE_TOKENS)
     tokenises the text again can verify them."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(text, encoding)
+                ids = token_ids(text, ranks_file)
                 for k, (start, length) in enumerate(piece_bounds(len(ids), most)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[start : start + length].tobytes())))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -42,6 +42,16 @@ def test_pieces_fill_sequences_without_gaps(spark):
         assert end <= 64
 
 
+def test_two_million_blanks(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    docs = spark.createDataFrame([(1, text), (2, "c")], "doc_id long, text string")
+    ids = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    rows = packing.pack_documents(docs, RANKS).where("doc_id = 1").collect()
+    assert sum(r.length for r in rows) == len(ids) + 1
+    last = max(rows, key=lambda r: r.start)
+    assert last.ids_crc32 == zlib.crc32(np.array([*ids, 0], "<u4")[last.start :].tobytes())
+
+
 def test_few_sequences_are_wasted():
     lengths = np.random.default_rng(1).integers(1, 2048, 20_000)
     placed, _ = packing.sum_of_squares(lengths, 2048)

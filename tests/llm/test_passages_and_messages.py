@@ -130,5 +130,13 @@ def test_archives_return_every_payload(spark, scratch_dir):
             raw = (html or "").encode()
             revisit = page_id in (4, 5)
             assert got[page_id] == (len(raw), hashlib.sha1(raw).hexdigest(), "revisit" if revisit else "response", 6 if revisit else None)
+    repeated = spark.createDataFrame([(7, "u", long)] * 3 + [(8, "u", "short")] * 2 + [(9, "u", long)], "page_id long, url string, html string")
+    for chunk, parts in ((7, 1), (7, 4), (1 << 20, 1), (1 << 20, 4)):
+        archives.write_archives(repeated.repartition(parts), f"{scratch_dir}/repeated-{chunk}-{parts}", chunk)
+        found = archives.payload_records(archives.read_chunks(spark, f"{scratch_dir}/repeated-{chunk}-{parts}")).collect()
+        assert sorted((r.page_id, r.payload_bytes, r.refers_to) for r in found) == [(7, len(long.encode()), 9)] * 3 + [(8, 5, None)] * 2 + [(9, len(long.encode()), None)]
+    archives.write_archives(repeated.where("page_id = 7"), f"{scratch_dir}/same", 7)
+    found = archives.payload_records(archives.read_chunks(spark, f"{scratch_dir}/same")).collect()
+    assert [(r.payload_bytes, r.payload_digest) for r in found] == [(len(long.encode()), hashlib.sha1(long.encode()).hexdigest())] * 3
     archives.write_archives(pages.limit(0), f"{scratch_dir}/none")
     assert archives.payload_records(archives.read_chunks(spark, f"{scratch_dir}/none")).count() == 0

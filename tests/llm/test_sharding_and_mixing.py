@@ -66,6 +66,12 @@ def test_mix_comes_near_its_targets_again_and_again(spark):
     assert sorted((str(r["doc_id"]), r["copies"]) for r in found) == sorted((str(r["doc_id"]), r["copies"]) for r in again)
 
 
+def test_sources_without_words_take_their_turn_for_a_weight(spark):
+    rows = [(0, "", "a"), (1, None, "a")] + [(i, "w " * 10, "bc"[i % 2]) for i in range(2, 202)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.source: r.target for r in found.collect()} == {"a": 0, "b": 1000, "c": 2000}
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     docs = spark.range(2000).select(
         F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"), (F.col("id") % 2).alias("liked")
