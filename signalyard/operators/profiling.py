@@ -20,8 +20,8 @@ def profile_counts(df: DataFrame, checks: Mapping[str, Column], row_count: str |
 
 
 def duplicate_profile(df: DataFrame, key: str, keys_name: str, rows_name: str) -> DataFrame:
-    """Number of keys occurring more than once and the surplus rows beyond the
-    first for them (NULL when there is no such key).
+    """Number of keys occurring more than once, and the surplus rows beyond the
+    first of every key: 0 when none repeats, NULL when there are no rows.
 
     Counting per key is a hash aggregate with map-side partial counts, so a
     hot key costs one partial row per task before the shuffle.
@@ -29,7 +29,7 @@ def duplicate_profile(df: DataFrame, key: str, keys_name: str, rows_name: str) -
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
         F.count_if(F.col("_n") > 1).alias(keys_name),
-        F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1)).cast("bigint").alias(rows_name),
+        F.sum(F.col("_n") - 1).cast("bigint").alias(rows_name),
     )
 
 

@@ -32,11 +32,12 @@ RULE_CURRENT = "v2_avg3d_thresholds"
 RULE_AVG3D = "v2_avg3d"
 RULE_DAY_OVER_DAY = "v1.1"
 
-# Fixed limits of the archived rules: the two row counts use (50, 0.3),
-# every other metric (5, 1.0); stored rows always record (50, 0.3).
+# Default limits (absolute, relative) of the archived rules: one pair for the two
+# row counts, one for every other metric.  Stored rows record the first.
 ROW_COUNT_METRICS = ("raw_row_count", "clean_row_count")
 ROW_LIMITS = (50, 0.3)
 OTHER_LIMITS = (5, 1.0)
+Limits = tuple[int, float]
 CUMULATIVE_METRIC = "mart_latest_cumulative"
 
 
@@ -67,8 +68,10 @@ def on_run_date(df: DataFrame, run_date: str | _dt.date | None) -> DataFrame:
     return df.where(F.col("run_date") == date_literal(run_date))
 
 
-def with_baselines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per snapshot and scored metric with the values it is compared to.
+def with_baselines(
+    history: DataFrame, carried: Sequence[str] = (), metrics: Sequence[str] = schemas.SCORED_METRICS
+) -> DataFrame:
+    """One row per snapshot and metric of ``metrics`` with the values it is compared to.
 
     ``prev_value`` is the value of the latest snapshot one to three days earlier,
     ``prev_day_value`` that of the day before (NULLs included), ``avg_3d`` the mean of
@@ -77,12 +80,12 @@ def with_baselines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame
     """
     series = Window.partitionBy("feed_name").orderBy("_day")
     recent = series.rangeBetween(-3, -1)
-    counts = F.struct(*[F.col(m).cast("bigint").alias(m) for m in schemas.SCORED_METRICS])
+    counts = F.struct(*[F.col(m).cast("bigint").alias(m) for m in metrics])
     wide = history.withColumn("_day", day_number("run_date")).withColumns(
         {
             "_previous": F.last(counts).over(recent),
             "_day_before": F.last(counts).over(series.rangeBetween(-1, -1)),
-            **{f"_mean_{m}": F.avg(m).over(recent) for m in schemas.SCORED_METRICS},
+            **{f"_mean_{m}": F.avg(m).over(recent) for m in metrics},
         }
     )
     rows = [
@@ -93,7 +96,7 @@ def with_baselines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame
             F.col("_day_before")[m].alias("prev_day_value"),
             F.col(f"_mean_{m}").alias("avg_3d"),
         )
-        for m in schemas.SCORED_METRICS
+        for m in metrics
     ]
     return wide.select("feed_name", "run_date", *carried, F.inline(F.array(*rows)))
 
@@ -131,12 +134,12 @@ def enabled_thresholds(thresholds: DataFrame, metrics: Sequence[str] = schemas.S
     )
 
 
-def _fixed_verdict(base: Column, previous: Column) -> tuple[Column, Column]:
-    """Spike and drop against ``base`` with the fixed limits by metric class; the
-    running total only drops, against ``previous``."""
+def _fixed_verdict(base: Column, previous: Column, row_limits: Limits, other_limits: Limits) -> tuple[Column, Column]:
+    """Spike and drop against ``base`` with one pair of limits for row counts and one
+    for the rest; the running total only drops, against ``previous``."""
     is_row = F.col("metric_name").isin(list(ROW_COUNT_METRICS))
-    abs_limit = F.when(is_row, F.lit(ROW_LIMITS[0])).otherwise(F.lit(OTHER_LIMITS[0]))
-    rate_limit = F.when(is_row, F.lit(ROW_LIMITS[1])).otherwise(F.lit(OTHER_LIMITS[1]))
+    abs_limit = F.when(is_row, F.lit(row_limits[0])).otherwise(F.lit(other_limits[0]))
+    rate_limit = F.when(is_row, F.lit(row_limits[1])).otherwise(F.lit(other_limits[1]))
     cumulative = F.col("metric_name") == F.lit(CUMULATIVE_METRIC)
     delta, rate = _change(base)
     unknown = F.when(base.isNull(), F.lit(False))
@@ -147,12 +150,12 @@ def _fixed_verdict(base: Column, previous: Column) -> tuple[Column, Column]:
     return spike, drop
 
 
-def _day_over_day_verdict() -> tuple[Column, Column]:
-    return _fixed_verdict(F.col("prev_day_value"), F.col("prev_day_value"))
+def _day_over_day_verdict(row_limits: Limits = ROW_LIMITS, other_limits: Limits = OTHER_LIMITS) -> tuple[Column, Column]:
+    return _fixed_verdict(F.col("prev_day_value"), F.col("prev_day_value"), row_limits, other_limits)
 
 
-def _avg3d_verdict() -> tuple[Column, Column]:
-    return _fixed_verdict(F.col("avg_3d"), F.col("prev_value"))
+def _avg3d_verdict(row_limits: Limits = ROW_LIMITS, other_limits: Limits = OTHER_LIMITS) -> tuple[Column, Column]:
+    return _fixed_verdict(F.col("avg_3d"), F.col("prev_value"), row_limits, other_limits)
 
 
 def _configured_verdict() -> tuple[Column, Column]:
@@ -189,34 +192,54 @@ def _alert_rows(df: DataFrame, verdict: tuple[Column, Column], rule: str, now) -
     ).select(*schemas.QUALITY_ALERTS.names)
 
 
-def _with_row_limits(df: DataFrame) -> DataFrame:
+def _with_row_limits(df: DataFrame, row_limits: Limits) -> DataFrame:
     """The limits that the archived rules record on every row."""
     return df.withColumns(
-        {"threshold_abs": F.lit(ROW_LIMITS[0]).cast("bigint"), "threshold_rate": F.lit(ROW_LIMITS[1]).cast("double")}
+        {"threshold_abs": F.lit(row_limits[0]).cast("bigint"), "threshold_rate": F.lit(row_limits[1]).cast("double")}
     )
 
 
-def score_current(history: DataFrame, thresholds: DataFrame, now, run_date=None) -> DataFrame:
-    """Current rule: each enabled metric against its three-day mean with
+def score_current(
+    history: DataFrame, thresholds: DataFrame, now, run_date=None, metrics: Sequence[str] = schemas.SCORED_METRICS
+) -> DataFrame:
+    """Current rule: each enabled metric of ``metrics`` against its three-day mean with
     per-metric limits.  ``run_date`` None scores every snapshot date."""
-    rows = on_run_date(with_baselines(window_of(history, run_date, 3)), run_date)
-    configured = rows.join(F.broadcast(enabled_thresholds(thresholds)), "metric_name")
+    rows = on_run_date(with_baselines(window_of(history, run_date, 3), metrics=metrics), run_date)
+    configured = rows.join(F.broadcast(enabled_thresholds(thresholds, metrics)), "metric_name")
     return _alert_rows(configured, _configured_verdict(), RULE_CURRENT, now)
 
 
-def score_avg3d(history: DataFrame, now, run_date=None) -> DataFrame:
-    """Archived rule v2_avg3d: all eight metrics against the three-day mean
-    with fixed limits by metric class."""
-    rows = on_run_date(with_baselines(window_of(history, run_date, 3)), run_date)
-    return _alert_rows(_with_row_limits(rows), _avg3d_verdict(), RULE_AVG3D, now)
-
-
-def score_day_over_day(history: DataFrame, now, run_date=None) -> DataFrame:
-    """Archived rule v1.1: all eight metrics against the previous calendar
-    day's snapshot with fixed limits by class; no mean columns."""
-    rows = on_run_date(with_baselines(window_of(history, run_date, 1)), run_date)
-    rows = rows.withColumn("prev_value", F.col("prev_day_value"))
-    scored = _alert_rows(_with_row_limits(rows), _day_over_day_verdict(), RULE_DAY_OVER_DAY, now)
+def score_with_settings(
+    history: DataFrame, settings: DataFrame, now, metrics: Sequence[str] = schemas.SCORED_METRICS
+) -> DataFrame:
+    """The current rule on every date, with ``settings`` that hold for one ``run_date``
+    and ``metric_name`` each; metrics not enabled on a date are left out."""
+    rows = with_baselines(history, metrics=metrics)
+    enabled = settings.where("is_enabled").withColumns(
+        {"threshold_abs": F.col("threshold_abs").cast("bigint"), "threshold_rate": F.col("threshold_rate").cast("double")}
+    )
+    return _alert_rows(rows.join(enabled, ["run_date", "metric_name"]), _configured_verdict(), RULE_CURRENT, now)
+
+
+def score_avg3d(
+    history: DataFrame, now, run_date=None, row_limits: Limits = ROW_LIMITS, other_limits: Limits = OTHER_LIMITS,
+    metrics: Sequence[str] = schemas.SCORED_METRICS,
+) -> DataFrame:
+    """Archived rule v2_avg3d: every metric of ``metrics`` against the three-day mean,
+    with one pair of limits for row counts and one for the rest."""
+    rows = on_run_date(with_baselines(window_of(history, run_date, 3), metrics=metrics), run_date)
+    return _alert_rows(_with_row_limits(rows, row_limits), _avg3d_verdict(row_limits, other_limits), RULE_AVG3D, now)
+
+
+def score_day_over_day(
+    history: DataFrame, now, run_date=None, row_limits: Limits = ROW_LIMITS, other_limits: Limits = OTHER_LIMITS,
+    metrics: Sequence[str] = schemas.SCORED_METRICS,
+) -> DataFrame:
+    """Archived rule v1.1: every metric of ``metrics`` against the previous calendar
+    day's snapshot, with the same kinds of limits; no mean columns."""
+    rows = on_run_date(with_baselines(window_of(history, run_date, 1), metrics=metrics), run_date)
+    rows = _with_row_limits(rows.withColumn("prev_value", F.col("prev_day_value")), row_limits)
+    scored = _alert_rows(rows, _day_over_day_verdict(row_limits, other_limits), RULE_DAY_OVER_DAY, now)
     return scored.select(*schemas.DAY_OVER_DAY_COLUMNS)
 
 

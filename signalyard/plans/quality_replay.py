@@ -68,11 +68,13 @@ def history_as_loaded(raw: DataFrame, feed_name: str, tz: str = TOKYO) -> DataFr
         "raw_duplicate_customer_id_rows": repeats,
         "mart_daily_signups_sum_90d": gained - lost,
         "mart_latest_cumulative": one_if(now.isNotNull()) - one_if(was.isNotNull()),
+        "_named_rows": F.when(F.col("_blank"), F.lit(0)).otherwise(F.col("_rows")),
     }
+    counts = tuple(changes)
 
     def event(date: Column, values: dict[str, Column]) -> Column:
         return F.struct(
-            date.alias("run_date"), *[values.get(c, F.lit(0)).cast("bigint").alias(c) for c in schemas.SNAPSHOT_COUNTS]
+            date.alias("run_date"), *[values.get(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
         )
 
     events = F.array(
@@ -82,23 +84,23 @@ def history_as_loaded(raw: DataFrame, feed_name: str, tz: str = TOKYO) -> DataFr
     )
     totals = (
         known.select(F.inline(events)).where(F.col("run_date").isNotNull())
-        .groupBy("run_date").agg(*[F.sum(c).alias(c) for c in schemas.SNAPSHOT_COUNTS])
+        .groupBy("run_date").agg(*[F.sum(c).alias(c) for c in counts])
     )
     # One row per date at most, so windows over all of them are small.
     by_date = Window.orderBy("run_date")
     last_load = F.max(F.when(F.col("raw_row_count") > 0, F.col("run_date"))).over(Window.partitionBy())
     until = F.coalesce(F.date_sub(F.lead("run_date").over(by_date), 1), F.col("run_date"))
     running = totals.select(
-        F.col("run_date").alias("_from"), F.least(until, last_load).alias("_until"), *[F.sum(c).over(by_date).alias(c) for c in schemas.SNAPSHOT_COUNTS]
+        F.col("run_date").alias("_from"), F.least(until, last_load).alias("_until"), *[F.sum(c).over(by_date).alias(c) for c in counts]
     ).where("_from <= _until")
     snapshots = running.select(
-        F.lit(feed_name).alias("feed_name"), F.explode(F.sequence("_from", "_until")).alias("run_date"), *schemas.SNAPSHOT_COUNTS
+        F.lit(feed_name).alias("feed_name"), F.explode(F.sequence("_from", "_until")).alias("run_date"), *counts
     )
-    # As in a single snapshot, no repeated id gives no count of repeats.
+    # As in a single snapshot, there is no count of repeats before the first id.
     return with_health_flags(
         snapshots.withColumn(
             "raw_duplicate_customer_id_rows",
-            F.when(F.col("raw_duplicate_customer_id_keys") > 0, F.col("raw_duplicate_customer_id_rows")),
+            F.when(F.col("_named_rows") > 0, F.col("raw_duplicate_customer_id_rows")),
         )
     )
 
