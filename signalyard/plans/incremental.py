@@ -19,6 +19,7 @@ from signalyard.sources import tables
 from signalyard.sources.storage import TableStore
 
 WATERMARK = "clean_watermark"
+CLEAN = "incremental_customers"
 
 
 def merge_increment(state: DataFrame, new_raw: DataFrame) -> DataFrame:
@@ -33,10 +34,11 @@ def merge_increment(state: DataFrame, new_raw: DataFrame) -> DataFrame:
     return untouched.unionByName(recomputed)
 
 
-def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = "clean_customers") -> int | None:
+def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = CLEAN) -> int | None:
     """Merge the rows loaded since the stored watermark into the stored clean
-    table, write it as a new version, then record the highest ``loaded_at``
-    processed.  Returns the new watermark (epoch microseconds).
+    table, of which only the buckets of their customers are read and written, then
+    record the highest ``loaded_at`` processed.  Returns the new watermark (epoch
+    microseconds).
 
     Rows loaded exactly at the watermark are merged again, since more of them may
     have arrived after the last run.
@@ -53,12 +55,15 @@ def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = "
     highest = new_raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if highest is None:
         return mark
-    state = store.read(clean_name, schemas.CLEAN_CUSTOMERS)
-    store.replace(clean_name, merge_increment(state, new_raw))
+    store.update_keyed(clean_name, new_raw, lambda state: merge_increment(state, new_raw), schemas.CLEAN_CUSTOMERS)
     store.replace(WATERMARK, spark.createDataFrame([(int(highest),)], "loaded_at_micros bigint"))
     return highest
 
 
+def stored_clean(store: TableStore, clean_name: str = CLEAN) -> DataFrame:
+    return store.read_keyed(clean_name, schemas.CLEAN_CUSTOMERS)
+
+
 def incremental_clean_merge_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """State: clean over rows loaded before the last ninety days of loads;
     batch: the rows loaded since."""

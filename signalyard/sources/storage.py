@@ -3,36 +3,42 @@
 Nothing is ever overwritten: every write goes to new ``version=<n>`` folders and
 counts only once an empty marker file ``_versions/<n>`` exists, which is created
 after Spark has finished writing.  A write that stops half-way leaves the table as
-it was, and the next one takes a new number.
-
-* **Versioned tables** (raw, clean, marts, thresholds) are replaced as a whole; the
-  newest version is current.
-* **Dated history tables** (quality snapshots, alerts) hold a few rows per feed and
-  day, so they are kept by the month of ``run_date`` (``run_month``): a daily
-  partition would be one tiny file per day.  An upsert lists the months its rows
-  touch (bounded by the calendar, not by the data), reads only those, and writes a
-  new version of each.  Every month is read at its own newest version.
-
-Writers are assumed to be one job at a time per table.
+it was, and the next one takes a new number.  A marker can also name the batch of a
+stream that was written; the same batch is then not written again.
+
+* **Whole tables** (raw, marts, thresholds) are replaced as a whole; the newest
+  version is current.
+* **Tables in parts** have a folder per part, each with versions of its own, and a write
+  touches only the parts that its rows belong to.  Dated history (quality snapshots,
+  alerts) is kept by month of ``run_date``, as a part per day would be one tiny file;
+  tables with a row per key (clean customers) by a hash of the key; appended rows
+  (landed lines) by batch.
+
+A large part is written by several tasks.  Writers are assumed to be one job at a
+time per table, and a table is written in one of these ways only.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.operators.merge import merge_rows, replace_rows
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
-_BATCH_DIR = re.compile(r"^batch=(\d+)$")
-# Partition column of the dated tables: the month of run_date as yyyy-MM.
+_MARKER = re.compile(r"^(\d+)(?:\.(.+))?$")
+# Partition columns of tables in parts: the month of run_date as yyyy-MM, the number
+# of a key's bucket (the label holds how many there are), the name of a batch.
 MONTH = "run_month"
+BUCKET = "bucket_of_"
+BATCH = "batch"
 # Folder name of rows without a run date.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 10_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,32 +81,41 @@ class _FileSystem:
 
 
 class TableStore:
-    """Named tables under ``root``."""
+    """Named tables under ``root``.  New tables with a row per key get as many ``buckets``
+    as the session has shuffle partitions unless a number is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._fs = _FileSystem(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # Versioned tables -----------------------------------------------------------
+    def _markers(self, name: str) -> dict[int, str | None]:
+        """Committed versions with the batch that each holds."""
+        found = map(_MARKER.match, self._fs.children(f"{self.path(name)}/_versions"))
+        return {int(m.group(1)): m.group(2) for m in found if m}
 
     def committed_versions(self, name: str) -> list[int]:
-        return sorted(int(v) for v in self._fs.children(f"{self.path(name)}/_versions") if v.isdigit())
+        return sorted(self._markers(name))
+
+    def has_batch(self, name: str, batch: str | None) -> bool:
+        """Whether the batch was written to the table before."""
+        return batch is not None and batch in self._markers(name).values()
 
-    def _commit(self, name: str, version: int) -> None:
-        self._fs.touch(f"{self.path(name)}/_versions/{version}")
+    def _start(self, name: str) -> int:
+        """A version number that no write has used, finished or not."""
+        started = [int(v) for v in self._fs.children(f"{self.path(name)}/_started") if v.isdigit()]
+        version = max([0, *started, *self._markers(name)]) + 1
+        self._fs.touch(f"{self.path(name)}/_started/{version}")
+        return version
+
+    def _commit(self, name: str, version: int, batch: str | None = None) -> None:
+        self._fs.touch(f"{self.path(name)}/_versions/{version}{'' if batch is None else f'.{batch}'}")
 
-    def committed_batches(self, name: str) -> list[int]:
-        """Batch folders (``batch=<id>``) of ``name`` that Spark committed."""
-        batches = []
-        for child in self._fs.children(self.path(name)):
-            m = _BATCH_DIR.match(child)
-            if m and self._fs.exists(f"{self.path(name)}/{child}/_SUCCESS"):
-                batches.append(int(m.group(1)))
-        return sorted(batches)
+    # Whole tables ---------------------------------------------------------------
 
     def current_version(self, name: str) -> int | None:
         versions = self.committed_versions(name)
@@ -110,7 +125,7 @@ class TableStore:
         return self.current_version(name) is not None
 
     def read(self, name: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
-        """Current (or the given) version of a versioned table."""
+        """Current (or the given) version of a whole table."""
         if version is None:
             version = self.current_version(name)
         if version is None:
@@ -122,24 +137,17 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path(name)}/version={version}")
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the next (or the given) version of ``name`` and
-        return its number.  Writing a given version again overwrites it,
-        which makes replayed writes idempotent."""
-        if version is None:
-            current = self.current_version(name)
-            version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/version={version}")
-        self._commit(name, version)
+    def replace(self, name: str, df: DataFrame, batch: str | None = None) -> int:
+        """Write ``df`` as the next version of ``name`` and return its number.  A ``batch``
+        that was written before is left as it is."""
+        for version, written in self._markers(name).items():
+            if batch is not None and written == batch:
+                return version
+        version = self._start(name)
+        df.write.parquet(f"{self.path(name)}/version={version}")
+        self._commit(name, version, batch)
         return version
 
-    def read_as_of(self, name: str, version: int, schema: StructType) -> DataFrame:
-        """Newest committed version not above ``version``; empty if none."""
-        older = [v for v in self.committed_versions(name) if v <= version]
-        if not older:
-            return self.spark.createDataFrame([], schema)
-        return self.read(name, schema, version=older[-1])
-
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; TRUE if created."""
         if self.exists(name):
@@ -147,43 +155,85 @@ class TableStore:
         self.replace(name, self.spark.createDataFrame([], schema))
         return True
 
-    # Dated history tables -------------------------------------------------------
-
-    def _month_versions(self, name: str) -> dict[str, list[int]]:
-        """All versions of each month, finished or not."""
-        months = {}
-        for child in self._fs.children(self.path(name)):
-            if child.startswith(f"{MONTH}="):
-                folders = map(_VERSION_DIR.match, self._fs.children(f"{self.path(name)}/{child}"))
-                months[child.removeprefix(f"{MONTH}=")] = [int(m.group(1)) for m in folders if m]
-        return months
-
-    def read_history(self, name: str, schema: StructType, months: Iterable[str] | None = None) -> DataFrame:
-        """A dated table, or only its ``months`` (``yyyy-MM``), with columns in
-        ``schema`` order; empty if missing."""
-        committed = set(self.committed_versions(name))
-        wanted = None if months is None else set(months)
-        paths = [
-            f"{self.path(name)}/{MONTH}={month}/version={max(finished)}"
-            for month, versions in sorted(self._month_versions(name).items())
-            if (wanted is None or month in wanted) and (finished := committed.intersection(versions))
-        ]
+    # Tables in parts ------------------------------------------------------------
+
+    def _read_parts(self, name: str, schema: StructType, label: str, values: Iterable[str] | None = None) -> DataFrame:
+        """All parts of a table, or those with the given values, at their newest versions."""
+        committed = set(self._markers(name))
+        wanted = None if values is None else {f"{label}={value}" for value in values}
+        paths = []
+        for part in sorted(self._fs.children(self.path(name))):
+            if part.startswith(f"{label}=") and (wanted is None or part in wanted):
+                folders = map(_VERSION_DIR.match, self._fs.children(f"{self.path(name)}/{part}"))
+                finished = committed.intersection(int(m.group(1)) for m in folders if m)
+                if finished:
+                    paths.append(f"{self.path(name)}/{part}/version={max(finished)}")
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_history(self, name: str, df: DataFrame, schema: StructType) -> None:
-        """Write the rows' months anew; used to create the table."""
-        seen = [v for versions in self._month_versions(name).values() for v in versions]
-        version = max([0, *seen, *self.committed_versions(name)]) + 1
+    def _write_parts(
+        self, name: str, df: DataFrame, schema: StructType, label: str, value: Column, batch: str | None = None
+    ) -> None:
+        """Write the parts that ``df`` has rows of anew."""
+        version = self._start(name)
         (
-            df.select(*schema.names, F.date_format("run_date", "yyyy-MM").alias(MONTH), F.lit(version).alias("version"))
-            .repartition(MONTH)
+            df.select(*schema.names, value.alias(label), F.lit(version).alias("version"))
+            # Rows of a part go together, but those of a large one to several tasks.
+            .hint("rebalance", F.col(label))
             .write.mode("append")
-            .partitionBy(MONTH, "version")
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
+            .partitionBy(label, "version")
             .parquet(self.path(name))
         )
-        self._commit(name, version)
+        self._commit(name, version, batch)
+
+    # Appended rows
+
+    def append(self, name: str, df: DataFrame, schema: StructType, batch: str) -> None:
+        """Add the rows of a batch, once."""
+        if not self.has_batch(name, batch):
+            self._write_parts(name, df, schema, BATCH, F.lit(batch), batch)
+
+    def read_appended(self, name: str, schema: StructType) -> DataFrame:
+        return self._read_parts(name, schema, BATCH)
+
+    # Rows by key
+
+    def _bucket(self, name: str, key: str) -> tuple[str, Column]:
+        """Label and number of a key's bucket.  A table keeps the number of buckets that it
+        began with."""
+        labels = {c.split("=")[0] for c in self._fs.children(self.path(name)) if c.startswith(BUCKET)}
+        label = labels.pop() if labels else f"{BUCKET}{self.buckets}"
+        return label, F.pmod(F.xxhash64(key), F.lit(int(label.removeprefix(BUCKET)))).cast("string")
+
+    def read_keyed(self, name: str, schema: StructType, key: str | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """A table with a row per key, or only the buckets that keys of ``touched`` fall into."""
+        label, bucket = self._bucket(name, key or schema.names[0])
+        numbers = None if touched is None else [r[0] for r in touched.select(bucket).distinct().collect()]  # one per bucket
+        return self._read_parts(name, schema, label, numbers)
+
+    def update_keyed(
+        self, name: str, touched: DataFrame, merge: Callable[[DataFrame], DataFrame], schema: StructType,
+        key: str | None = None, batch: str | None = None,
+    ) -> None:
+        """Replace the buckets that keys of ``touched`` fall into by what ``merge`` makes of
+        their rows; all other buckets stay as they are."""
+        if not self.has_batch(name, batch):
+            label, bucket = self._bucket(name, key or schema.names[0])
+            merged = merge(self.read_keyed(name, schema, key, touched))
+            self._write_parts(name, merged, schema, label, bucket, batch)
+
+    # Dated history
+
+    def read_history(self, name: str, schema: StructType, months: Iterable[str] | None = None) -> DataFrame:
+        """A dated table, or only its ``months`` (``yyyy-MM``), with columns in
+        ``schema`` order; empty if missing."""
+        return self._read_parts(name, schema, MONTH, months)
+
+    def write_history(self, name: str, df: DataFrame, schema: StructType) -> None:
+        """Write the rows' months anew; used to create the table."""
+        self._write_parts(name, df, schema, MONTH, F.date_format("run_date", "yyyy-MM"))
 
     def upsert_history(
         self,

@@ -1,9 +1,13 @@
 """Streaming jobs.  Every ``stream_*`` function runs until the files present
 in the source folder are processed (``availableNow``) and can be started
-again with the same checkpoint to pick up files that arrived since."""
+again with the same checkpoint to pick up files that arrived since.
+
+A batch that Spark repeats after a stop is not written to a table that has it
+already, and nothing that a reader may be using is ever changed."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +18,6 @@ from signalyard import schemas
 from signalyard.functions import is_blank, is_valid_time, local_date
 from signalyard.functions.times import utc_date
 from signalyard.operators import scoring
-from signalyard.operators.cleaning import customer_order, latest_per_key, normalized_records
 from signalyard.operators.merge import replace_rows
 from signalyard.plans import ingest, marts
 from signalyard.plans.incremental import merge_increment
@@ -22,8 +25,8 @@ from signalyard.sources.storage import TableStore
 
 RAW = "raw_customers"
 QUARANTINE = "quarantine_lines"
-CLEAN = "clean_customers"
-DAILY = "daily_signups"
+CLEAN = "streamed_customers"
+DAILY = "streamed_daily_signups"
 PROFILE = "raw_profile"
 HISTORY = "quality_daily"
 ALERTS = "quality_alerts"
@@ -37,12 +40,14 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_bat
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, output_mode: str = "append"
 ) -> None:
-    """Process everything available now, one ``handle`` call per micro-batch."""
+    """Process everything available now, one ``handle`` call per micro-batch with a name
+    that no batch of another checkpoint has."""
+    stream_name = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(lambda batch, number: handle(batch, f"{stream_name}-{number}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,18 +55,6 @@ def run_batches(
     query.awaitTermination()
 
 
-def _batch_folder(store: TableStore, name: str, batch_id: int) -> str:
-    return f"{store.path(name)}/batch={batch_id}"
-
-
-def read_batches(store: TableStore, name: str, schema: StructType) -> DataFrame:
-    """Union of all batch folders of ``name``."""
-    batches = store.committed_batches(name)
-    if not batches:
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(*[_batch_folder(store, name, b) for b in batches])
-
-
 # Landing ---------------------------------------------------------------------------
 
 
@@ -69,21 +62,21 @@ def stream_ingest_landing(
     spark: SparkSession, lines_folder: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Parse arriving CSV lines; append records to the raw table and
-    malformed lines to the quarantine, one folder per batch id."""
+    malformed lines to the quarantine."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest.landing_records(batch).write.mode("overwrite").parquet(_batch_folder(store, RAW, batch_id))
-        ingest.malformed_lines(batch).write.mode("overwrite").parquet(_batch_folder(store, QUARANTINE, batch_id))
+    def handle(lines: DataFrame, batch: str) -> None:
+        store.append(RAW, ingest.landing_records(lines), schemas.LANDED_ROWS, batch)
+        store.append(QUARANTINE, ingest.malformed_lines(lines), schemas.QUARANTINED_LINES, batch)
 
     run_batches(arrivals(spark, lines_folder, schemas.LANDING_LINES, files_per_batch), handle, checkpoint)
 
 
 def ingested_rows(store: TableStore) -> DataFrame:
-    return read_batches(store, RAW, schemas.LANDED_ROWS)
+    return store.read_appended(RAW, schemas.LANDED_ROWS)
 
 
 def quarantined_lines(store: TableStore) -> DataFrame:
-    return read_batches(store, QUARANTINE, schemas.QUARANTINED_LINES)
+    return store.read_appended(QUARANTINE, schemas.QUARANTINED_LINES)
 
 
 # Clean layer and daily signups ----------------------------------------------------
@@ -92,18 +85,17 @@ def quarantined_lines(store: TableStore) -> DataFrame:
 def stream_clean_customers(
     spark: SparkSession, raw_folder: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
 ) -> None:
-    """Merge each batch of raw rows into the clean table.  Batch ``b`` reads
-    the clean version written before it and writes version ``b + 1``."""
+    """Merge each batch of raw rows into the clean table, of which only the buckets of
+    the batch's customers are read and written."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state = store.read_as_of(CLEAN, batch_id, schemas.CLEAN_CUSTOMERS)
-        store.replace(CLEAN, merge_increment(state, batch), version=batch_id + 1)
+    def handle(rows: DataFrame, batch: str) -> None:
+        store.update_keyed(CLEAN, rows, lambda state: merge_increment(state, rows), schemas.CLEAN_CUSTOMERS, batch=batch)
 
     run_batches(arrivals(spark, raw_folder, schemas.RAW_CUSTOMERS, files_per_batch), handle, checkpoint)
 
 
 def streamed_clean(store: TableStore) -> DataFrame:
-    return store.read(CLEAN, schemas.CLEAN_CUSTOMERS)
+    return store.read_keyed(CLEAN, schemas.CLEAN_CUSTOMERS)
 
 
 def stream_daily_signups(
@@ -114,35 +106,25 @@ def stream_daily_signups(
     files_per_batch: int = 1,
     tz: str = marts.TOKYO,
 ) -> None:
-    """Keep daily signup counts current: each batch moves the customers it
-    touches from the day of their previous clean record to the day of their
-    new one, and days that fall to zero disappear."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state = store.read_as_of(CLEAN, batch_id, schemas.CLEAN_CUSTOMERS)
-        daily = store.read_as_of(DAILY, batch_id, schemas.DAILY_SIGNUPS)
-        records = normalized_records(batch)
-        touched = records.select(F.col("customer_id").alias("_tid")).distinct()
-        match = F.col("customer_id").eqNullSafe(F.col("_tid"))
-        before = state.join(touched, match, "left_semi")
-        after = latest_per_key(before.unionByName(records), ["customer_id"], customer_order())
-
-        def per_day(df: DataFrame, sign: int) -> DataFrame:
-            return (
-                df.where(F.col("created_at").isNotNull())
-                .groupBy(local_date("created_at", tz).alias("signup_date"))
-                .agg((F.count(F.lit(1)) * sign).alias("_delta"))
-            )
-
-        delta = per_day(after, 1).unionByName(per_day(before, -1)).groupBy("signup_date").agg(
-            F.sum("_delta").alias("_delta")
-        )
-        counts = daily.join(delta, "signup_date", "full_outer").select(
-            "signup_date",
-            (F.coalesce("new_customers", F.lit(0)) + F.coalesce("_delta", F.lit(0))).cast("bigint").alias("new_customers"),
-        )
-        store.replace(DAILY, counts.where(F.col("new_customers") != 0), version=batch_id + 1)
-        store.replace(CLEAN, state.join(touched, match, "left_anti").unionByName(after), version=batch_id + 1)
+    """Keep daily signup counts current, along with the clean table.  Each batch moves the
+    customers it touches from the day of their previous clean record to the day of
+    their new one, and days that fall to zero disappear."""
+
+    def per_day(customers: DataFrame, sign: int) -> DataFrame:
+        dated = customers.where(F.col("created_at").isNotNull())
+        return dated.groupBy(local_date("created_at", tz).alias("signup_date")).agg((F.count(F.lit(1)) * sign).alias("_delta"))
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        # The clean table comes last, so until then it shows where customers were before.
+        if store.has_batch(CLEAN, batch):
+            return
+        before = store.read_keyed(CLEAN, schemas.CLEAN_CUSTOMERS, touched=rows)
+        after = merge_increment(before, rows).checkpoint()
+        delta = per_day(after, 1).unionByName(per_day(before, -1)).groupBy("signup_date").agg(F.sum("_delta").alias("_delta"))
+        count = F.coalesce("new_customers", F.lit(0)) + F.coalesce("_delta", F.lit(0))
+        daily = store.read(DAILY, schemas.DAILY_SIGNUPS).join(delta, "signup_date", "full_outer")
+        store.replace(DAILY, daily.select("signup_date", count.cast("bigint").alias("new_customers")).where("new_customers <> 0"), batch)
+        store.update_keyed(CLEAN, rows, lambda _: after, schemas.CLEAN_CUSTOMERS, batch=batch)
 
     run_batches(arrivals(spark, raw_folder, schemas.RAW_CUSTOMERS, files_per_batch), handle, checkpoint)
 
@@ -167,11 +149,10 @@ def stream_raw_profile(
         F.count_if(is_blank("customer_id")).alias("blank_id_rows"),
         F.count_if(~is_valid_time("created_at")).alias("invalid_time_rows"),
     )
-    schema = schemas.RAW_PROFILE
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read_as_of(PROFILE, batch_id, schema)
-        store.replace(PROFILE, replace_rows(previous, batch.select(*PROFILE_COLUMNS), ["load_date"]), version=batch_id + 1)
+    def handle(counts: DataFrame, batch: str) -> None:
+        previous = store.read(PROFILE, schemas.RAW_PROFILE)
+        store.replace(PROFILE, replace_rows(previous, counts.select(*PROFILE_COLUMNS), ["load_date"]), batch)
 
     run_batches(counters, handle, checkpoint, output_mode="update")
 
@@ -198,15 +179,17 @@ def stream_alert_scoring(
     are rescored from the history slice D - 3 .. D + 3 and upserted.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_history(HISTORY, batch, schemas.SNAPSHOT_KEYS, schemas.QUALITY_DAILY)
-        history = store.read_history(HISTORY, schemas.QUALITY_DAILY)
-        arrived = batch.select("feed_name", "run_date")
+    def handle(snapshots: DataFrame, batch: str) -> None:
+        store.upsert_history(HISTORY, snapshots, schemas.SNAPSHOT_KEYS, schemas.QUALITY_DAILY)
+        arrived = snapshots.select("feed_name", "run_date")
 
         def around(first: int, last: int) -> DataFrame:
             days = F.sequence(F.date_add("run_date", first), F.date_add("run_date", last))
             return arrived.select("feed_name", F.explode(days).alias("run_date")).distinct()
 
+        # As many as the calendar has between the arrived dates.
+        months = [r[0] for r in around(-3, 3).select(F.date_format("run_date", "yyyy-MM")).distinct().collect()]
+        history = store.read_history(HISTORY, schemas.QUALITY_DAILY, months)
         window = history.join(around(-3, 3), ["feed_name", "run_date"], "left_semi")
         rescored = scoring.score_current(window, thresholds, now).join(around(0, 3), ["feed_name", "run_date"], "left_semi")
         store.upsert_history(ALERTS, rescored, schemas.ALERT_KEYS, schemas.QUALITY_ALERTS)
