@@ -99,6 +99,24 @@ def _aligned_blocks(shared: Sequence[tuple[int, int, int, int]], min_words: int)
     return [block for block in blocks if block[2] >= min_words]
 
 
+def _rising_blocks(shared: Sequence[tuple[int, int, int, int]], min_words: int) -> list[list[int]]:
+    """Blocks of neighbouring lines that stand in the same order in one first holder."""
+    blocks: list[list[int]] = []
+    last = (None, None, None)
+    for line, holder, place, count in shared:
+        if blocks and last[0] == line - 1 and last[1] == holder and last[2] < place:
+            blocks[-1][1], blocks[-1][2] = line, blocks[-1][2] + count
+        else:
+            blocks.append([line, line, count])
+        last = line, holder, place
+    return [block for block in blocks if block[2] >= min_words]
+
+
+def _without(shared: Sequence[tuple[int, int, int, int]], blocks: list[list[int]]) -> list[tuple[int, int, int, int]]:
+    cut = {line for first, last, _ in blocks for line in range(first, last + 1)}
+    return [entry for entry in shared if entry[0] not in cut]
+
+
 def common_blocks(
     lines: Iterable[int], holders: Iterable[int], places: Iterable[int], words: Iterable[int], min_words: int
 ) -> list[list[int]]:
@@ -110,9 +128,11 @@ def common_blocks(
     shared = list(zip(lines, holders, places, words))
     found: list[list[int]] = []
     while blocks := _aligned_blocks(shared, min_words):
-        found += blocks
-        cut = {line for first, last, _ in blocks for line in range(first, last + 1)}
-        shared = [entry for entry in shared if entry[0] not in cut]
+        shared = _without(shared, blocks)
+        # Passages that changed places are found together, not one by one.
+        moved = _rising_blocks(shared, min_words)
+        shared = _without(shared, moved)
+        found += blocks + moved
     return sorted(found)
 
 

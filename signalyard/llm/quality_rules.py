@@ -5,8 +5,10 @@ or boilerplate; a line's label depends on its own looks and on its neighbours.
 A document is kept when its most likely labelling (found by Viterbi decoding)
 leaves enough of its words in content lines.
 
-The field is fitted to documents that people have judged: every line of a good
-document counts as content, every line of a bad one as boilerplate.
+The field is fitted to documents that people have judged: lines of good documents
+count as content, lines of bad ones as boilerplate.  Before that, most documents get
+a line of one of the other kind, so that the field learns how labels change within
+a text.
 """
 
 from __future__ import annotations
@@ -61,9 +63,9 @@ def line_features(line: bytes, seen_before: bool) -> tuple[float, ...]:
     upper = count(_UPPER)
     return (
         1.0,
-        min(1.0, 5 * count(SYMBOLS) / chars),
+        min(1.0, 15 * count(SYMBOLS) / chars),
         upper / ((upper + count(_LOWER)) or 1),
-        min(1.0, 5 * line.count(b"!") / chars),
+        min(1.0, 15 * line.count(b"!") / chars),
         min(1.0, 3 * count(_DIGITS) / chars),
         1 - len(set(words)) / (len(words) or 1),
         float(seen_before),
@@ -108,25 +110,49 @@ def content_lines(features: np.ndarray, field: LineField) -> np.ndarray:
     return np.array(labels[::-1][: len(scores)], bool)
 
 
-def fit_line_field(documents: list[tuple[str, bool]], rounds: int = 150, rate: float = 0.1) -> LineField:
+def _mixed_lines(documents: list[tuple[np.ndarray, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of each document's lines, with a line of a document of the other
+    kind put into two of three."""
+    chance = np.random.default_rng(0)
+    kinds = [[features for features, good in documents if good == kind] for kind in (0, 1)]
+    mixed = []
+    for k, (features, good) in enumerate(documents):
+        labels = np.full(len(features), good)
+        if k % 3:
+            other = kinds[1 - good][int(chance.integers(len(kinds[1 - good])))]
+            at = chance.integers(len(features) + 1)
+            features = np.insert(features, at, other[chance.integers(len(other))], axis=0)
+            labels = np.insert(labels, at, 1 - good)
+        mixed.append((features, labels))
+    return mixed
+
+
+def fit_line_field(documents: list[tuple[str, bool]], rounds: int = 300, rate: float = 0.1) -> LineField:
     """Fit to ``(text, is good)`` by gradient ascent on the likelihood of the
     labels, good and bad documents weighing the same in total."""
-    runs, labels = [], []
-    for text, good in documents:
-        features = features_of_lines(text.encode())[0]
-        for start in range(0, len(features), FITTED_LINES):
-            runs.append(features[start : start + FITTED_LINES])
-            labels.append(int(good))
     size = 8
-    if len(set(labels)) < 2:
+    judged = [(features_of_lines(text.encode())[0], int(good)) for text, good in documents]
+    judged = [(features, good) for features, good in judged if len(features)]
+    if len({good for _, good in judged}) < 2:
         return LineField(np.zeros(size), np.zeros((2, 2)))
+    runs, labels, kinds = [], [], []
+    for (features, line_labels), (_, good) in zip(_mixed_lines(judged), judged):
+        for start in range(0, len(features), FITTED_LINES):
+            runs.append(features[start : start + FITTED_LINES])
+            labels.append(line_labels[start : start + FITTED_LINES])
+            kinds.append(good)
     longest = max(map(len, runs))
     x = np.zeros((len(runs), longest, size))
+    y = np.zeros((len(runs), longest), int)
     there = np.zeros((len(runs), longest), bool)
     for i, run in enumerate(runs):
-        x[i, : len(run)], there[i, : len(run)] = run, True
-    y = np.array(labels)
-    weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum()) / there.sum(1)
+        x[i, : len(run)], y[i, : len(run)], there[i, : len(run)] = run, labels[i], True
+    kind = np.array(kinds)
+    weight = np.where(kind == 1, 0.5 / (kind == 1).sum(), 0.5 / (kind == 0).sum()) / there.sum(1)
+    observed = np.zeros((len(runs), 2, 2))
+    for before in (0, 1):
+        for label in (0, 1):
+            observed[:, before, label] = ((y[:, :-1] == before) & (y[:, 1:] == label) & there[:, 1:]).sum(1)
     w, steps = np.zeros(size), np.zeros((2, 2))
     speed = np.full(size + 4, 1e-8)
     for _ in range(rounds):
@@ -141,11 +167,9 @@ def fit_line_field(documents: list[tuple[str, bool]], rounds: int = 150, rate: f
             backward[:, k] = np.where(there[:, k + 1, None], left, 0)
         total = np.logaddexp.reduce(forward[:, -1], axis=1)
         content = np.exp(forward[:, :, 1] + backward[:, :, 1] - total[:, None]) * there
-        up = np.einsum("nl,nlf->f", weight[:, None] * (y[:, None] * there - content), x) - 1e-3 * w
+        up = np.einsum("nl,nlf->f", weight[:, None] * (y - content), x) - 1e-3 * w
         pairs = forward[:, :-1, :, None] + steps + (score[:, 1:] + backward[:, 1:])[:, :, None, :] - total[:, None, None, None]
         expected = np.exp(np.where(there[:, 1:, None, None], pairs, -np.inf)).sum(1)
-        observed = np.zeros_like(expected)
-        observed[np.arange(len(y)), y, y] = there[:, 1:].sum(1)
         up_steps = np.einsum("n,nab->ab", weight, observed - expected) - 1e-2 * steps
         change = np.concatenate([up, up_steps.ravel()])
         speed += change**2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from signalyard.llm import archives
 from signalyard.llm.line_dedup import common_blocks, cut_repeated_blocks, longest_rising, scattered_parts
@@ -33,6 +34,15 @@ def test_passages_that_changed_places_are_blocks():
     assert common_blocks(lines, 7 * [7], places, 7 * [9], 20) == [[0, 3, 36], [5, 7, 27]]
 
 
+def test_many_passages_that_changed_places():
+    # 5,000 passages in reverse order, each lacking every other line of the first holder.
+    places = [20 * passage + 2 * i for passage in reversed(range(5000)) for i in range(10)]
+    start = time.process_time()
+    found = common_blocks(range(50_000), 50_000 * [7], places, 50_000 * [9], 20)
+    assert {line for first, last, _ in found for line in range(first, last + 1)} == set(range(50_000))
+    assert time.process_time() - start < 10
+
+
 def test_the_later_document_loses_the_passage(spark):
     passage = " ".join(f"Sentence number {i} has these words." for i in range(8))
     rows = [

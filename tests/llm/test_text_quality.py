@@ -67,6 +67,27 @@ def test_rules_on_held_out_labels(spark, data_root):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_boilerplate_lines_in_good_texts_are_found(spark, data_root):
+    docs, fitted, held_out = _halves(spark, data_root)
+    field = rules.fit_to_labels(docs, fitted)
+    rows = docs.join(held_out, "doc_id").where("length(text) < 20000").orderBy("doc_id").select("quality", "text").collect()
+    good, bad = ([[x for x in r.text.split("\n") if x.strip()] for r in rows if r.quality == q] for q in (1, 0))
+    rng = np.random.default_rng(1)
+    for together in (1, 2):
+        found = other = put = lines = 0
+        for own in good[:800]:
+            source = bad[rng.integers(len(bad))]
+            if len(own) >= 4 and len(source) >= together:
+                first, at = rng.integers(len(source) - together + 1), rng.integers(len(own) + 1)
+                text = "\n".join([*own[:at], *source[first : first + together], *own[at:]])
+                boilerplate = ~rules.content_lines(rules.features_of_lines(text.encode())[0], field)
+                inside = boilerplate[at : at + together].sum()
+                found, put = found + inside, put + together
+                other, lines = other + boilerplate.sum() - inside, lines + len(own)
+        # Some lines of bad documents are plain sentences.
+        assert found > 0.75 * put and other < 0.02 * lines
+
+
 def test_site_quality_on_held_out_labels(spark, data_root):
     docs, fitted, held_out = _halves(spark, data_root)
     found = site.site_quality(docs, site.fit_text_classifier(docs, fitted), F.col("source"), F.col("lang"))
