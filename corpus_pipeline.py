@@ -32,7 +32,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
     checkpoint_root(spark)
-    cleaned = cut_repeated_blocks(docs).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = cut_repeated_blocks(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("row")))
+    cleaned = cleaned.select(*[F.col("row")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
