@@ -110,8 +110,9 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     # One row with the smallest id of each of Spark's ranges.
     ranges = docs.select("doc_id").repartitionByRange(blocks, "doc_id").withColumn("_range", F.spark_partition_id())
     starts = ranges.groupBy("_range").agg(F.min("doc_id").alias("_first")).agg(F.array_sort(F.collect_list("_first")).alias("starts"))
-    docs = docs.withColumn("_starts", starts.checkpoint().scalar())
-    steps = F.lit([1 << k for k in reversed(range(blocks.bit_length()))])
+    starts = starts.checkpoint()
+    docs = docs.withColumn("_starts", starts.scalar())
+    steps = F.lit([1 << k for k in reversed(range(starts.select(F.size("starts")).first()[0].bit_length() or 1))])
     # Binary search for the last start that is not above the id.
     block = F.reduce(
         steps, F.lit(0), lambda at, step: F.when(F.get("_starts", at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
