@@ -32,24 +32,33 @@ QUALITY = "customer_data_quality_daily"
 ALERTS = "customer_data_quality_alerts_daily"
 
 
-def run_daily(raw: DataFrame, store: TableStore, feed_name: str, run_date, now) -> DataFrame:
-    """Run the whole daily job; returns the alert rows scored for the feed."""
-    spark = store.spark
+def rebuild_layers(raw: DataFrame, store: TableStore) -> None:
+    """Write the clean customers and the four marts anew."""
     store.replace(CLEAN, marts.clean_customers(raw))
-    clean = store.read(CLEAN)
-    store.replace(DAILY, marts.daily_signups(clean))
+    store.replace(DAILY, marts.daily_signups(store.read(CLEAN)))
     daily = store.read(DAILY)
     store.replace(CUMULATIVE, marts.daily_cumulative(daily))
     store.replace(MONTHLY, marts.monthly_signups(daily))
     store.replace(GROWTH, marts.monthly_growth(store.read(MONTHLY)))
-    cumulative = store.read(CUMULATIVE)
 
+
+def thresholds_in_store(store: TableStore, now) -> DataFrame:
+    """The alert thresholds, which are seeded only if there is no such table."""
+    spark = store.spark
     if not store.exists(THRESHOLDS):
         seeds = alerting.default_thresholds(spark, now)
         store.replace(THRESHOLDS, alerting.seed_thresholds(spark.createDataFrame([], schemas.ALERT_THRESHOLDS), seeds))
-    thresholds = store.read(THRESHOLDS, schemas.ALERT_THRESHOLDS)
+    return store.read(THRESHOLDS, schemas.ALERT_THRESHOLDS)
+
+
+def run_daily(raw: DataFrame, store: TableStore, feed_name: str, run_date, now) -> DataFrame:
+    """Run the whole daily job; returns the alert rows scored for the feed."""
+    rebuild_layers(raw, store)
+    thresholds = thresholds_in_store(store, now)
 
-    snapshot = quality.quality_snapshot(raw, clean, daily, cumulative, feed_name, run_date)
+    snapshot = quality.quality_snapshot(
+        raw, store.read(CLEAN), store.read(DAILY), store.read(CUMULATIVE), feed_name, run_date
+    )
     store.upsert_history(QUALITY, snapshot, schemas.SNAPSHOT_KEYS, schemas.QUALITY_DAILY)
 
     # The rule looks back a few days, so at most two months are read.
@@ -68,16 +77,21 @@ def import_tables(store: TableStore, thresholds: DataFrame, history: DataFrame,
     store.write_history(ALERTS, alerts, schemas.QUALITY_ALERTS)
 
 
-def daily_run_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily job for the customer feed on its latest load date, in a fresh
-    store under the cluster's checkpoint folder that starts from the given
+def new_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A fresh store under the cluster's checkpoint folder that starts from the given
     thresholds, history and alerts."""
-    store = TableStore(spark, f"{checkpoint_root(spark)}/signalyard-daily-run-{uuid.uuid4().hex}")
+    store = TableStore(spark, f"{checkpoint_root(spark)}/signalyard-tables-{uuid.uuid4().hex}")
     import_tables(
         store,
         tables.alert_thresholds(spark, data_dir),
         tables.quality_daily(spark, data_dir),
         tables.quality_alerts(spark, data_dir),
     )
+    return store
+
+
+def daily_run_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily job for the customer feed on its latest load date."""
+    store = new_store(spark, data_dir)
     raw = tables.raw_customers(spark, data_dir)
     return run_daily(raw, store, defaults.DEFAULT_FEED, defaults.latest_load_date(raw), defaults.DEFAULT_NOW)

@@ -52,6 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_below(spark: SparkSession, folder: str, file_path: Column) -> Column:
+    """Paths of files that Spark has read, relative to the ``folder`` they lie in."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    root = root.rstrip("/") + "/"
+    # Spark states paths as URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, root) + len(root))
+
+
 class _FileSystem:
     """Listing and existence checks through the Hadoop FileSystem API, so the
     same code works on local disk, HDFS and object stores."""
@@ -74,6 +84,11 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def size(self, path: str) -> int:
+        """Bytes of all files below a folder."""
+        p = self._path(path)
+        return p.getFileSystem(self._conf).getContentSummary(p).getLength()
+
     def touch(self, path: str) -> None:
         """Create an empty file."""
         p = self._path(path)
@@ -257,3 +272,43 @@ class TableStore:
         self.write_history(name, merged, schema)
         touched = staged.select(F.col("run_date").alias("_touched")).distinct()
         return merged.join(touched, F.col("run_date").eqNullSafe(F.col("_touched")), "left_semi")
+
+    # What stopped writes left ---------------------------------------------------
+
+    def unfinished_versions(self) -> DataFrame:
+        """Folders that no reader will ever use, because their write stopped before its
+        marker was set: table_name, version, folder, bytes, and the rows readable from them.
+
+        A write that is still running looks the same, so look at the store while no job
+        writes to it.  ``version`` is NULL for files that a stopped write to a table in parts
+        had not yet moved to their versions.  Only reads the store.
+        """
+        found = []
+        for name in self._fs.children(self.root):
+            inside = self._fs.children(self.path(name))
+            if "_started" not in inside:
+                continue
+            committed = set(self._markers(name))
+            parts = [f"{name}/{part}" for part in inside if "=" in part and not _VERSION_DIR.match(part)]
+            for parent in (name, *parts):
+                for folder in inside if parent == name else self._fs.children(self.path(parent)):
+                    version = _VERSION_DIR.match(folder)
+                    if (version and int(version.group(1)) not in committed) or folder == "_temporary":
+                        path = f"{parent}/{folder}"
+                        found.append((name, int(version.group(1)) if version else None, path, self._fs.size(self.path(path))))
+        folders = self.spark.createDataFrame(found, "table_name string, version bigint, _below string, bytes bigint")
+        folders = folders.withColumn("folder", F.concat(F.lit(f"{self.root}/"), "_below"))
+        paths = [self.path(path) for _, version, path, _ in found if version is not None]
+        if not paths:
+            return folders.select("table_name", "version", "folder", "bytes", F.lit(0).cast("bigint").alias("rows"))
+        # Tables differ in their columns and files may be cut off, so only rows are counted.
+        files = (
+            self.spark.read.schema(StructType([]))
+            .options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+            .parquet(*paths)
+            .select(path_below(self.spark, self.root, F.col("_metadata.file_path")).alias("_file"))
+        )
+        rows = files.groupBy(F.regexp_replace("_file", "/[^/]*$", "").alias("_below")).agg(F.count(F.lit(1)).alias("rows"))
+        return folders.join(rows, "_below", "left").select(
+            "table_name", "version", "folder", "bytes", F.coalesce("rows", F.lit(0)).alias("rows")
+        )
