@@ -6,7 +6,7 @@ the mean of their documents' probabilities, shrunk towards the level above (path
 to host, host to all documents).  How strongly a level shrinks follows from how
 much its groups differ, which is estimated from the groups' totals.  Small sites
 stay near the level above; large ones speak for themselves.  A document's final
-probability adds its path's log-odds, relative to all documents, to its own.
+probability adds to its own log-odds those of its path without it, relative to all documents.
 """
 
 from __future__ import annotations
@@ -120,17 +120,19 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, keys: list[str], above: str, name: str) -> DataFrame:
-    """``keys`` and ``name``: the groups' mean probabilities shrunk towards column
-    ``above``.  ``groups`` has ``documents``, ``total`` and ``squares`` per group."""
+def _shrunk(total: Column, documents: Column, strength: float, above: Column) -> Column:
+    """Mean probability of a group's documents, shrunk towards the level above, which is
+    all there is without documents."""
+    return F.coalesce(F.try_divide(total + strength * above, documents + strength), above)
+
+
+def _strength(groups: DataFrame, above: Column) -> float:
+    """For how many documents the level above counts; very many if groups do not differ.
+    ``groups`` has ``documents``, ``total`` and ``squares`` per group."""
     n, mean = F.col("documents"), F.col("total") / F.col("documents")
     inside = F.sum(F.col("squares") - F.col("total") * mean) / F.greatest(F.sum(n - 1), F.lit(1))
-    between = F.sum(n * (mean - F.col(above)) ** 2) / F.sum(n) - inside * F.count(F.lit(1)) / F.sum(n)
-    # Documents that the level above counts for; very many if groups do not differ.
-    strength = groups.agg((inside / F.greatest(between, F.lit(1e-9))).alias("_strength"))
-    return groups.crossJoin(F.broadcast(strength)).select(  # one row
-        *keys, ((F.col("total") + F.col("_strength") * F.col(above)) / (n + F.col("_strength"))).alias(name)
-    )
+    between = F.sum(n * (mean - above) ** 2) / F.sum(n) - inside * F.count(F.lit(1)) / F.sum(n)
+    return groups.agg(inside / F.greatest(between, F.lit(1e-9))).first()[0] or 0.0
 
 
 def site_quality(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column) -> DataFrame:
@@ -152,12 +154,20 @@ def site_quality(docs: DataFrame, classifier: TextClassifier, host: Column, path
         F.count(F.lit(1)).alias("documents"), F.sum(p).alias("total"), F.sum(p * p).alias("squares")
     ).checkpoint()
     sums = [F.sum(c).alias(c) for c in ("documents", "total", "squares")]
-    overall = (paths.agg(F.sum("total") / F.sum("documents")).first()[0]) or 0.5
-    hosts = _shrunk(paths.groupBy("host").agg(*sums).withColumn("all", F.lit(overall)), ["host"], "all", "host_quality")
-    sites = _shrunk(paths.join(hosts, "host"), ["host", "path", "host_quality"], "host_quality", "path_quality").checkpoint()
-    odds = _log_odds(p) + SITE_WEIGHT * (_log_odds(F.col("path_quality")) - _log_odds(F.lit(overall)))
+    overall = F.lit((paths.agg(F.sum("total") / F.sum("documents")).first()[0]) or 0.5)
+    hosts = paths.groupBy("host").agg(*sums).checkpoint()
+    host_strength = _strength(hosts, overall)
+    n, total, host_n, host_total = map(F.col, ("documents", "total", "host_documents", "host_total"))
+    host_quality = _shrunk(host_total, host_n, host_strength, overall)
+    sites = paths.join(hosts.select("host", F.col("documents").alias("host_documents"), F.col("total").alias("host_total")), "host")
+    sites = sites.checkpoint()
+    path_strength = _strength(sites, host_quality)
+    # What the site's other documents say, as this one's text speaks for itself.
+    others = _shrunk(total - p, n - 1, path_strength, _shrunk(host_total - p, host_n - 1, host_strength, overall))
+    odds = _log_odds(p) + SITE_WEIGHT * (_log_odds(others) - _log_odds(overall))
     return rows.join(sites, ["host", "path"]).select(
-        "doc_id", "text_quality", "host_quality", "path_quality", (1 / (1 + F.exp(-odds))).alias("quality")
+        "doc_id", "text_quality", host_quality.alias("host_quality"),
+        _shrunk(total, n, path_strength, host_quality).alias("path_quality"), (1 / (1 + F.exp(-odds))).alias("quality")
     ).withColumn("kept", F.col("quality") >= LEAST_QUALITY)
 
 

@@ -110,6 +110,53 @@ def test_small_sites_stay_near_the_level_above(spark):
     assert single.host_quality > single.text_quality
 
 
+def _shrinkage(groups, above):
+    """How strongly groups of probabilities shrink towards the values above them."""
+    n = sum(map(len, groups))
+    inside = sum(((np.array(g) - np.mean(g)) ** 2).sum() for g in groups) / max(n - len(groups), 1)
+    between = sum(len(g) * (np.mean(g) - a) ** 2 for g, a in zip(groups, above)) / n - inside * len(groups) / n
+    return inside / max(between, 1e-9)
+
+
+def test_sites_equal_a_plain_computation(spark):
+    # Made-up texts; every fifth document is alone on its host, some paths hold one document.
+    rng = np.random.default_rng(3)
+    rows = [(i, "# " * int(rng.integers(0, 9)) + "word " * 9, f"alone{i}" if i % 5 == 0 else f"h{i % 3}", None if i % 7 == 0 else f"p{i % 11}") for i in range(150)]
+    rows += [(150, None, None, None), (151, "", "h1", "long"), (152, "# word " * 50_000, "h1", "long"), rows[1]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    docs = docs.withColumns({"text_quality": F.lit(7), "total": F.lit("x"), "documents": F.lit(None)})
+    found = site.site_quality(docs, site.TextClassifier([], [2.0, -6.0, 0, 0, 0, 0, 0]), F.col("host"), F.col("path")).collect()
+
+    where = {i: (host, path) for i, _, host, path in rows}
+    p = [(r.doc_id, *where[r.doc_id], r.text_quality) for r in found]
+    overall = np.mean([x[3] for x in p])
+    hosts, paths = {}, {}
+    for _, host, path, value in p:
+        hosts.setdefault(host, []).append(value)
+        paths.setdefault((host, path), []).append(value)
+    by_host = _shrinkage(list(hosts.values()), [overall] * len(hosts))
+    shrunk = lambda values, strength, above: (sum(values) + strength * above) / (len(values) + strength)
+    host_quality = {h: shrunk(v, by_host, overall) for h, v in hosts.items()}
+    by_path = _shrinkage(list(paths.values()), [host_quality[h] for h, _ in paths])
+    odds = lambda x: np.log(x / (1 - x))
+    assert len(found) == len(rows)
+    for r in found:
+        host, path = where[r.doc_id]
+        others = lambda values: [v for i, v in enumerate(values) if i != values.index(r.text_quality)]
+        expected = shrunk(others(paths[host, path]), by_path, shrunk(others(hosts[host]), by_host, overall))
+        quality = 1 / (1 + np.exp(-odds(r.text_quality) - site.SITE_WEIGHT * (odds(expected) - odds(overall))))
+        assert np.allclose(
+            (r.host_quality, r.path_quality, r.quality), (host_quality[host], shrunk(paths[host, path], by_path, host_quality[host]), quality)
+        )
+
+
+def test_a_document_alone_on_its_site_counts_once(spark):
+    rows = [(i, "# " * i + "word", f"h{i}", "p") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    found = site.site_quality(docs, site.TextClassifier([], [2.0, -6.0, 0, 0, 0, 0, 0]), F.col("host"), F.col("path"))
+    assert all(abs(r.quality - r.text_quality) < 1e-9 for r in found.collect())
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
