@@ -1,7 +1,8 @@
 """Customer ids that look like typing errors of each other.
 
-Two ids are compared only if they were used with the same email address and have a
-key in common.  For short ids the keys are the id with up to two characters left out:
+Two ids are compared only if they were used with the same email address.  Most addresses
+have few ids, and these are all compared with each other.  Where an address has many, two
+ids must also have a key in common.  For short ids the keys are the id with up to two characters left out:
 any two ids within two edits share one.  That would be too many keys for long ids,
 which are cut into three parts instead; two edits leave one part whole, moved by two
 places at most.  Ids about as long as the border between the two kinds have both.
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import is_blank, normalize_email
-from signalyard.plans.ingest import validation_reasons
+from signalyard.plans.ingest import is_header_row
 from signalyard.sources import tables
 
 MOST_EDITS = 2
 # Longest id whose keys leave characters out.
 SHORT_ID = 24
+# An id of twelve characters has 79 keys, each a row to shuffle, so comparing it with this
+# many others costs less.
+FEW_ROWS = 256
 
 
 def _without_one(text: Column) -> Column:
@@ -50,33 +54,51 @@ def _part_keys(text: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def similar_ids(raw: DataFrame) -> DataFrame:
-    """Pairs of ids with a common email and one or two edits between them:
-    ``customer_id``, the smaller, ``similar_id``, ``distance`` and ``shared_emails``.
+def _pairs_of_few(names: DataFrame) -> DataFrame:
+    """Similar ids of addresses whose ids fit into one row."""
 
-    Header rows and blank ids or emails are left out.
-    """
-    rows = validation_reasons(raw).where(~F.array_contains("reasons", "header") & ~is_blank("customer_id"))
-    used = rows.select("customer_id", normalize_email("email").alias("email")).where("email <> ''").distinct()
-    # Most addresses belong to one id.
-    shared = used.groupBy("email").agg(F.min("customer_id").alias("_low"), F.max("customer_id").alias("_high"))
-    shared = shared.where("_low < _high").select("email")
-    names = used.join(shared, "email")
+    def similar_to(a: Column) -> Column:
+        near = F.filter("ids", lambda b: (a < b) & (F.levenshtein(a, b, MOST_EDITS) > 0))
+        return F.transform(near, lambda b: F.struct(a.alias("customer_id"), b.alias("similar_id")))
+
+    groups = names.groupBy("email").agg(F.collect_set("customer_id").alias("ids")).where(F.size("ids") > 1)
+    return groups.select(F.explode(F.flatten(F.transform("ids", similar_to))).alias("pair")).select("pair.*")
+
+
+def _pairs_by_key(names: DataFrame) -> DataFrame:
+    """Similar ids of addresses with any number of ids."""
     length = F.length("customer_id")
     keys = F.concat(
         F.when(length <= SHORT_ID, _short_keys(F.col("customer_id"))).otherwise(F.array()),
         F.when(length > SHORT_ID - MOST_EDITS, _part_keys(F.col("customer_id"))).otherwise(F.array()),
     )
-    keyed = names.select("email", "customer_id", F.explode(keys).alias("_key"))
+    keyed = names.distinct().select("email", "customer_id", F.explode(keys).alias("_key"))
     other = keyed.select("email", F.col("customer_id").alias("similar_id"), "_key")
-    distance = F.levenshtein("customer_id", "similar_id", MOST_EDITS)
-    pairs = keyed.join(other, ["email", "_key"]).where("customer_id < similar_id").where(distance > 0)
-    return (
-        pairs.select("email", "customer_id", "similar_id").distinct()
-        .groupBy("customer_id", "similar_id")
-        .agg(F.count(F.lit(1)).alias("shared_emails"))
-        .select("customer_id", "similar_id", distance.cast("bigint").alias("distance"), "shared_emails")
-    )
+    pairs = keyed.join(other, ["email", "_key"]).where("customer_id < similar_id")
+    pairs = pairs.where(F.levenshtein("customer_id", "similar_id", MOST_EDITS) > 0)
+    return pairs.select("email", "customer_id", "similar_id").distinct().drop("email")
+
+
+def similar_ids(raw: DataFrame) -> DataFrame:
+    """Pairs of ids with a common email and one or two edits between them:
+    ``customer_id``, the smaller, ``similar_id``, ``distance`` and ``shared_emails``.
+
+    Header rows and blank ids or emails are left out.
+    """
+    rows = raw.where(~is_header_row() & ~is_blank("customer_id"))
+    used = rows.select("customer_id", normalize_email("email").alias("email")).where("email <> ''")
+    # Rows are counted by a hash of the address: equal hashes only make a count larger.
+    used = used.withColumn("_address", F.xxhash64("email"))
+    counts = used.groupBy("_address").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def names(wanted: Column) -> DataFrame:
+        return used.join(counts.where(wanted), "_address").select("email", "customer_id")
+
+    few = _pairs_of_few(names(F.col("_rows").between(2, FEW_ROWS)))
+    pairs = few.unionByName(_pairs_by_key(names(F.col("_rows") > FEW_ROWS)))
+    distance = F.levenshtein("customer_id", "similar_id", MOST_EDITS).cast("bigint").alias("distance")
+    found = pairs.groupBy("customer_id", "similar_id").agg(F.count(F.lit(1)).alias("shared_emails"))
+    return found.select("customer_id", "similar_id", distance, "shared_emails")
 
 
 def mistyped_customer_ids_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalyard import schemas
-from signalyard.plans import activity
+from signalyard.plans import activity, id_typos
 from signalyard.plans.id_typos import similar_ids
 
 START = dt.datetime(2023, 12, 20, 14, 0)
@@ -85,7 +86,21 @@ def _edits(a, b):
     return row[-1]
 
 
-def test_similar_ids_equal_comparing_all_pairs(spark):
+def test_only_addresses_with_many_ids_make_rows_per_key(spark, monkeypatch):
+    seen = []
+    by_key = id_typos._pairs_by_key
+    monkeypatch.setattr(id_typos, "_pairs_by_key", lambda names: seen.append(names) or by_key(names))
+    monkeypatch.setattr(id_typos, "FEW_ROWS", 5)
+    # Made-up addresses.
+    rows = [(f"{i:06}", f"a{i // 4}@x.com", None) for i in range(40)] + [(f"9{i:05}", "all@x.com", None) for i in range(6)]
+    found = {(r.customer_id, r.similar_id) for r in similar_ids(_raw(spark, rows)).collect()}
+    assert {r.email for r in seen[0].collect()} == {"all@x.com"}
+    assert {("000000", "000003"), ("900000", "900005")} <= found and len(found) == 10 * 6 + 15
+
+
+@pytest.mark.parametrize("few_rows", [1, id_typos.FEW_ROWS, 10_000])
+def test_similar_ids_equal_comparing_all_pairs(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(id_typos, "FEW_ROWS", few_rows)
     rng = random.Random(5)
     ids = ["7", "77", "é7", " 7", "0012", "12"]
     for length in (3, 8, 22, 23, 24, 25, 26, 27, 60):
