@@ -26,6 +26,11 @@ def surrogate_key(key: str) -> Column:
     return F.coalesce(F.concat(F.lit("v"), F.col(key)), F.lit("n"))
 
 
+def key_of(surrogate: str) -> Column:
+    """The key that a surrogate stands for."""
+    return F.when(F.col(surrogate) != "n", F.substring(surrogate, 2, 2**31 - 1))
+
+
 def bucketed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     """Add ``_k`` (surrogate key) and ``_bucket`` and hash-partition on both."""
     return df.withColumn("_k", surrogate_key(key)).withColumn("_bucket", bucket).repartition("_k", "_bucket")
@@ -38,6 +43,8 @@ def with_neighbours(rows: DataFrame, order: Sequence[str], carry: Sequence[str])
     make the rows of a key distinct."""
     order, carry = list(order), list(carry)
     columns = rows.columns
+    # The windows and the summary read the same shuffled rows.
+    rows = rows.repartition("_k", "_bucket")
     inner = Window.partitionBy("_k", "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     out = rows.withColumn("_first_in_bucket", F.lag(F.lit(1)).over(inner).isNull()).withColumn(
         "_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull()
