@@ -1,8 +1,8 @@
 """Incremental maintenance of the clean layer.
 
-Only customers touched by newly loaded rows are recomputed: their stored
-clean row competes with their new records under the clean ordering (latest
-time, NULL times last, then smallest email, NULL first).  The stored row is
+The stored clean row of a customer competes with its newly loaded records
+under the clean ordering (latest time, NULL times last, then smallest email,
+NULL first).  The stored row is
 the winner among older records, so the result equals a full rebuild.
 """
 
@@ -24,14 +24,12 @@ CLEAN = "incremental_customers"
 
 def merge_increment(state: DataFrame, new_raw: DataFrame) -> DataFrame:
     """The clean table after merging ``new_raw`` into ``state``.  Idempotent:
-    merging the same rows again changes nothing."""
+    merging the same rows again changes nothing.
+
+    ``state`` has one row per customer, so the rows of untouched customers stay as
+    they are, and one shuffle does for all."""
     records = normalized_records(new_raw)
-    touched = records.select(F.col("customer_id").alias("_tid")).distinct()
-    match = F.col("customer_id").eqNullSafe(F.col("_tid"))
-    untouched = state.join(touched, match, "left_anti")
-    affected = state.join(touched, match, "left_semi")
-    recomputed = latest_per_key(affected.unionByName(records), ["customer_id"], customer_order())
-    return untouched.unionByName(recomputed)
+    return latest_per_key(state.unionByName(records), ["customer_id"], customer_order())
 
 
 def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = CLEAN) -> int | None:
