@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from signalyard.operators import components
+from signalyard.plans import identity
 from signalyard.plans.identity import customer_identities
 
 
@@ -58,3 +59,17 @@ def test_one_address_shared_by_most_customers(spark):
     assert by_id["c001"] == by_id["c199"] == ("c001", 160)
     assert by_id["c000"] == ("c000", 1)
     assert len(by_id) == 200
+
+
+def test_only_customers_with_several_shared_addresses_make_links(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(
+        identity, "connected_components",
+        lambda links, *ends: seen.append(links.where(f"{ends[0]} <> {ends[1]}").count()) or components.connected_components(links, *ends),
+    )
+    # Made-up addresses: c0 to c3 share a, c3 to c5 share b, c6 is alone.
+    uses = [("c0", "a"), ("c1", "a"), ("c2", "a"), ("c3", "a"), ("c3", "b"), ("c4", "b"), ("c5", "b"), ("c6", "c"), ("c6", None)]
+    rows = spark.createDataFrame([(c, e, "2020-01-01 00:00:00") for c, e in uses], "customer_id string, email string, created_at string")
+    found = {tuple(r) for r in customer_identities(rows).collect()}
+    assert found == {(f"c{i}", "c0", 6) for i in range(6)} | {("c6", "c6", 1)}
+    assert seen == [1]
