@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -96,3 +98,21 @@ def test_files_split_over_tasks_keep_their_line_numbers(spark, scratch_dir):
     assert strip(got) == strip(expected)
     assert records["short.csv", 1] == "customer_id" and records["short.csv", 3] == "1" and ("short.csv", 4) not in records
     assert records["in box/day+1/long.csv", 5000] == "4999"
+
+
+def _steps_before_shuffle(df):
+    """The part of the plan that runs in the tasks that read the table."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue().rsplit("Exchange", 1)[1]
+
+
+def test_copies_are_counted_without_holding_whole_files(spark):
+    raw = _raw(spark)
+    blank = raw.where("customer_id IS NULL AND email IS NULL")
+    copies = customers.exact_duplicates(raw.unionByName(blank).unionByName(blank).unionByName(raw.where("source_file = 'b'")))
+    found = {(r["customer_id"], r["source_file"], r["line_no"], r["copies"]) for r in copies.collect()}
+    assert found == {(None, "a", 5, 3), ("2", "b", 1, 2), ("1", "b", 2, 2), ("3", "b", 3, 2)}
+    assert copies.count() == 5  # line 2 of b was loaded on two days
+    assert "Aggregate" not in _steps_before_shuffle(copies)
