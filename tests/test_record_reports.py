@@ -116,3 +116,14 @@ def test_copies_are_counted_without_holding_whole_files(spark):
     assert found == {(None, "a", 5, 3), ("2", "b", 1, 2), ("1", "b", 2, 2), ("3", "b", 3, 2)}
     assert copies.count() == 5  # line 2 of b was loaded on two days
     assert "Aggregate" not in _steps_before_shuffle(copies)
+
+
+def test_landed_lines_are_ranked_without_sorting_whole_files(spark):
+    raw = _raw(spark)
+    kept = customers.dedupe_replayed(raw.unionByName(raw))
+    first_day = raw.agg(F.min("loaded_at")).first()[0]
+    days = {(r["source_file"], r["line_no"]): (r["loaded_at"] - first_day).days + 1 for r in kept.collect()}
+    assert kept.count() == len(days) == 13
+    assert (days["a", 2], days["b", 2], days["c", 5]) == (1, 3, 9)
+    before = _steps_before_shuffle(kept)
+    assert "Sort" not in before and "Window" not in before
