@@ -27,9 +27,10 @@ def merge_increment(state: DataFrame, new_raw: DataFrame) -> DataFrame:
     merging the same rows again changes nothing.
 
     ``state`` has one row per customer, so the rows of untouched customers stay as
-    they are, and one shuffle does for all."""
+    they are, and one shuffle does for all.  Rows are sorted by a hash of the id first,
+    as numbers compare faster than texts."""
     records = normalized_records(new_raw)
-    return latest_per_key(state.unionByName(records), ["customer_id"], customer_order())
+    return latest_per_key(state.unionByName(records), [F.xxhash64("customer_id"), "customer_id"], customer_order())
 
 
 def run_incremental_clean(store: TableStore, raw: DataFrame, clean_name: str = CLEAN) -> int | None:

@@ -115,16 +115,16 @@ def stream_daily_signups(
         return dated.groupBy(local_date("created_at", tz).alias("signup_date")).agg((F.count(F.lit(1)) * sign).alias("_delta"))
 
     def handle(rows: DataFrame, batch: str) -> None:
-        # The clean table comes last, so until then it shows where customers were before.
-        if store.has_batch(CLEAN, batch):
+        store.update_keyed(CLEAN, rows, lambda state: merge_increment(state, rows), schemas.CLEAN_CUSTOMERS, batch=batch)
+        if store.has_batch(DAILY, batch):
             return
-        before = store.read_keyed(CLEAN, schemas.CLEAN_CUSTOMERS, touched=rows)
-        after = merge_increment(before, rows).checkpoint()
+        # The clean table keeps its versions, so the change can be counted after a stop as well,
+        # and from the stored times alone.
+        before, after = store.keyed_change(CLEAN, schemas.CLEAN_CUSTOMERS, batch)
         delta = per_day(after, 1).unionByName(per_day(before, -1)).groupBy("signup_date").agg(F.sum("_delta").alias("_delta"))
         count = F.coalesce("new_customers", F.lit(0)) + F.coalesce("_delta", F.lit(0))
         daily = store.read(DAILY, schemas.DAILY_SIGNUPS).join(delta, "signup_date", "full_outer")
         store.replace(DAILY, daily.select("signup_date", count.cast("bigint").alias("new_customers")).where("new_customers <> 0"), batch)
-        store.update_keyed(CLEAN, rows, lambda _: after, schemas.CLEAN_CUSTOMERS, batch=batch)
 
     run_batches(arrivals(spark, raw_folder, schemas.RAW_CUSTOMERS, files_per_batch), handle, checkpoint)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalyard.operators import scoring
@@ -37,6 +38,26 @@ def test_clean_and_daily_streams_any_order_with_restart(spark, sf_small, scratch
     assert spark_rows(jobs.streamed_daily(store)) == spark_rows(marts.daily_signups(marts.clean_customers(raw)))
 
 
+def test_daily_stream_stores_customers_once_and_resumes_between_its_tables(spark, sf_small, scratch_dir, monkeypatch):
+    raw = tables.raw_customers(spark, sf_small)
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    _land(raw, arrivals, 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "replace", stop)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_daily_signups(spark, arrivals, store, os.path.join(scratch_dir, "cp"))
+    # The clean table has the batch, so the days are counted from it and not from a second copy.
+    assert len(store.committed_versions(jobs.CLEAN)) == 1
+    jobs.stream_daily_signups(spark, arrivals, store, os.path.join(scratch_dir, "cp"))
+    assert len(store.committed_versions(jobs.CLEAN)) == 2
+    assert spark_rows(jobs.streamed_daily(store)) == spark_rows(marts.daily_signups(marts.clean_customers(raw)))
+
+
 def test_alert_stream_with_late_snapshots(spark, sf_small, scratch_dir):
     history = tables.quality_daily(spark, sf_small).where(F.col("feed_name") == "shop_000_0000")
     thresholds = tables.alert_thresholds(spark, sf_small)
